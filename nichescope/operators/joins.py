@@ -1,0 +1,41 @@
+"""Join helpers that broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest row count of a key set that a job will ship to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
+    """Row count of ``df`` if it holds at most ``max_rows`` rows, else None.
+
+    Only ``max_rows + 1`` rows are counted, so the check stays cheap on a
+    large input.
+    """
+    n = df.limit(max_rows + 1).count()
+    return n if n <= max_rows else None
+
+
+def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str],
+                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``big`` rows whose key is in ``keys``.
+
+    The key set is broadcast when its size is proven to be within
+    ``max_rows``; above that the join is a plain shuffled semi join.
+    """
+    cols = [on] if isinstance(on, str) else list(on)
+    key_set = keys.select(*cols).dropDuplicates()
+    if bounded_rows(key_set, max_rows) is not None:
+        key_set = F.broadcast(key_set)
+    return big.join(key_set, on=cols, how="left_semi")
+
+
+def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a small rule or parameter table, refusing one above
+    ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} holds more than {max_rows} rows; refusing to collect it")
+    return rows
