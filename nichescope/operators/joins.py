@@ -1,4 +1,10 @@
-"""Join helpers that broadcast only behind a checked size."""
+"""Helpers for small tables: proven row bounds before a collect or broadcast.
+
+Joins between data-sized tables are left to adaptive execution, which
+measures each side at run time and broadcasts only a side below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, falling back to a
+shuffled join (with skew splitting) above it.
+"""
 
 from __future__ import annotations
 
@@ -18,20 +24,6 @@ def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
     return n if n <= max_rows else None
 
 
-def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str],
-                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``big`` rows whose key is in ``keys``.
-
-    The key set is broadcast when its size is proven to be within
-    ``max_rows``; above that the join is a plain shuffled semi join.
-    """
-    cols = [on] if isinstance(on, str) else list(on)
-    key_set = keys.select(*cols).dropDuplicates()
-    if bounded_rows(key_set, max_rows) is not None:
-        key_set = F.broadcast(key_set)
-    return big.join(key_set, on=cols, how="left_semi")
-
-
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small rule or parameter table, refusing one above
     ``max_rows`` rows."""

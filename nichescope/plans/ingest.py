@@ -20,7 +20,6 @@ from nichescope.functions.columns import (
     epoch_to_date,
     in_period_raw,
 )
-from nichescope.operators.joins import semi_join_checked
 from nichescope.settings import DEFAULT, Settings
 
 SLIM_COLUMNS = ["parent_asin", "asin", "timestamp_ms", "date", "rating", "verified_purchase", "user_id"]
@@ -85,7 +84,7 @@ def full_reviews(raw: DataFrame, universe: DataFrame, settings: Settings = DEFAU
                  ts_col: str = "timestamp") -> DataFrame:
     """Full-text rows of target-universe products within the period."""
     rows = _period_rows(raw, settings, ts_col)
-    return semi_join_checked(rows, universe.select("parent_asin"), "parent_asin").select(
+    return rows.join(universe.select("parent_asin"), "parent_asin", "left_semi").select(
         *_full_projection(settings, ts_col))
 
 
@@ -130,7 +129,7 @@ def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_
         slim = rows.select(*SLIM_COLUMNS)
         slim_obs = Observation("slim")
         slim.observe(slim_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(slim_path)
-        full = semi_join_checked(rows, universe.select("parent_asin"), "parent_asin").select(*FULL_COLUMNS)
+        full = rows.join(universe.select("parent_asin"), "parent_asin", "left_semi").select(*FULL_COLUMNS)
         full_obs = Observation("full")
         full.observe(full_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(full_path)
         return {

@@ -13,16 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from nichescope.operators.asof import asof_join
-from nichescope.operators.joins import bounded_rows
 from nichescope.settings import DEFAULT, Settings
 
-# Largest niche-level or leaf-level table shipped to every executor.
-MAX_BROADCAST_GROUPS = 1_000_000
-
-
-def _broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_GROUPS) -> DataFrame:
-    return F.broadcast(df) if bounded_rows(df, max_rows) is not None else df
-
 
 def product_day(stg_slim: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per (parent_asin, review_date): n, rating_sum, n_low, n_verified."""
@@ -46,13 +38,14 @@ def product_activity(daily: DataFrame) -> DataFrame:
 def assign_niche(stg_meta: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Add ``niche``: the leaf when at least ``min_niche_products`` products
     share it exactly, else the catch-all niche.  Leaf sizes are aggregated
-    first and joined back (broadcast when the leaf table is small), so
-    products are never shuffled by their skewed leaf."""
+    first and joined back; adaptive execution turns the join into a broadcast
+    join when the measured leaf table is small, and splits skewed partitions
+    otherwise."""
     sizes = (stg_meta.where(F.col("category_leaf").isNotNull())
              .groupBy("category_leaf").agg(F.count(F.lit(1)).alias("_leaf_size")))
     kept = sizes.where(F.col("_leaf_size") >= settings.min_niche_products).select(
         "category_leaf", F.col("category_leaf").alias("_niche"))
-    return (stg_meta.join(_broadcast_if_bounded(kept), "category_leaf", "left")
+    return (stg_meta.join(kept, "category_leaf", "left")
             .withColumn("niche", F.coalesce(F.col("_niche"), F.lit(settings.other_niche)))
             .drop("_niche"))
 
@@ -79,9 +72,10 @@ def dim_product(stg_meta: DataFrame, daily: DataFrame, universe: DataFrame,
 
 def fct_review(stg_full: DataFrame, dim: DataFrame) -> DataFrame:
     """Cleaned full-text reviews of target products with niche, price and
-    sub-type flag."""
+    sub-type flag.  The target side is small; adaptive execution broadcasts
+    it once its measured size is known."""
     targets = dim.where(F.col("in_target_niche")).select("parent_asin", "niche", "price", "is_hexagon")
-    return stg_full.join(_broadcast_if_bounded(targets), "parent_asin", "inner").select(
+    return stg_full.join(targets, "parent_asin", "inner").select(
         "parent_asin", "asin", "review_date", "rating", "verified_purchase", "review_title", "text",
         "helpful_vote", "user_id", "niche", "price", "is_hexagon")
 
