@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from nichescope.functions.columns import snippet, strip_markup, whole_phrase_pattern
 from nichescope.operators.joins import collect_bounded
 from nichescope.plans.profile import focus_reviews
-from nichescope.plans.warehouse import Warehouse
+from nichescope.plans.warehouse import shared_warehouse
 from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
 from nichescope.sources.tables import ASPECT_PHRASES, read_table
@@ -245,7 +245,7 @@ class ComplaintCorpus:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT):
         self.settings = settings
-        self.wh = Warehouse(spark, data_dir, settings)
+        self.wh = shared_warehouse(spark, data_dir, settings)
         self.dictionary = AspectDictionary.from_table(read_table(spark, data_dir, ASPECT_PHRASES))
 
     @property

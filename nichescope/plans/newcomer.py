@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from nichescope.plans.opportunity import niche_indicators, niche_score
-from nichescope.plans.warehouse import Warehouse
+from nichescope.plans.warehouse import shared_warehouse
 from nichescope.settings import DEFAULT, Settings
 
 
@@ -93,7 +93,7 @@ def focus_position(rates: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
 def _rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    wh = Warehouse(spark, data_dir, settings)
+    wh = shared_warehouse(spark, data_dir, settings)
     scored = niche_score(niche_indicators(wh.panel, wh.dim, settings), settings, strict=False)
     return newcomer_winrate(wh.launch, scored, settings)
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nichescope.functions.columns import months_between_starts
-from nichescope.plans.warehouse import Warehouse
+from nichescope.plans.warehouse import shared_warehouse
 from nichescope.settings import DEFAULT, Settings
 
 METRICS = ("demand_growth", "market_openness", "quality_gap", "uncrowded")
@@ -238,7 +238,7 @@ def rolling_demand(panel: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
 def _indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    wh = Warehouse(spark, data_dir, settings)
+    wh = shared_warehouse(spark, data_dir, settings)
     return niche_indicators(wh.panel, wh.dim, settings)
 
 
@@ -279,7 +279,7 @@ def niche_archetype_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling_demand(Warehouse(spark, data_dir).panel)
+    return rolling_demand(shared_warehouse(spark, data_dir).panel)
 
 
 def thin_niche_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from nichescope.functions.columns import strip_markup
-from nichescope.plans.warehouse import Warehouse
+from nichescope.plans.warehouse import shared_warehouse
 from nichescope.settings import DEFAULT, Settings
 
 
@@ -104,36 +104,36 @@ def focus_low_top(fct: DataFrame, settings: Settings = DEFAULT, top: int = 4) ->
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
 def quality_nulls_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_shares(Warehouse(spark, data_dir).slim)
+    return null_shares(shared_warehouse(spark, data_dir).slim)
 
 
 def quality_dates_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return date_range(Warehouse(spark, data_dir).slim)
+    return date_range(shared_warehouse(spark, data_dir).slim)
 
 
 def quality_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_distribution(Warehouse(spark, data_dir).slim)
+    return rating_distribution(shared_warehouse(spark, data_dir).slim)
 
 
 def quality_dups_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_rate(Warehouse(spark, data_dir).slim)
+    return duplicate_rate(shared_warehouse(spark, data_dir).slim)
 
 
 def eda_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews_by_year(Warehouse(spark, data_dir).daily)
+    return reviews_by_year(shared_warehouse(spark, data_dir).daily)
 
 
 def eda_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews_by_month(Warehouse(spark, data_dir).daily)
+    return reviews_by_month(shared_warehouse(spark, data_dir).daily)
 
 
 def eda_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_by_year(Warehouse(spark, data_dir).launch)
+    return cohort_by_year(shared_warehouse(spark, data_dir).launch)
 
 
 def eda_hist_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return early_review_histogram(Warehouse(spark, data_dir).launch)
+    return early_review_histogram(shared_warehouse(spark, data_dir).launch)
 
 
 def eda_focus_low_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return focus_low_top(Warehouse(spark, data_dir).fct)
+    return focus_low_top(shared_warehouse(spark, data_dir).fct)

@@ -98,12 +98,12 @@ def topic_summary(spark: SparkSession, docs: DataFrame, settings: Settings = DEF
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
 def tfidf_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from nichescope.plans.warehouse import Warehouse
+    from nichescope.plans.warehouse import shared_warehouse
 
-    return tfidf(focus_low_corpus(focus_reviews(Warehouse(spark, data_dir).fct)))
+    return tfidf(focus_low_corpus(focus_reviews(shared_warehouse(spark, data_dir).fct)))
 
 
 def nmf_topics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from nichescope.plans.warehouse import Warehouse
+    from nichescope.plans.warehouse import shared_warehouse
 
-    return topic_summary(spark, focus_low_corpus(focus_reviews(Warehouse(spark, data_dir).fct)))
+    return topic_summary(spark, focus_low_corpus(focus_reviews(shared_warehouse(spark, data_dir).fct)))

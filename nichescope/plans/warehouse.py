@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nichescope.plans import ingest, marts, staging, universe as uni
@@ -97,6 +98,51 @@ class Warehouse:
         return marts.mart_launch(self.dim, self.daily, self.settings)
 
 
+class SharedWarehouse(Warehouse):
+    """A warehouse whose marts are kept (memory, spilling to disk) once
+    computed, so that the analyses of one session share one computation of
+    the product-day table, the dimension, the review fact, the panel and the
+    cohort.  Lost blocks are recomputed from the lineage."""
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def universe(self) -> DataFrame:
+        return self._keep(super().universe)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return self._keep(super().daily)
+
+    @cached_property
+    def dim(self) -> DataFrame:
+        return self._keep(super().dim)
+
+    @cached_property
+    def fct(self) -> DataFrame:
+        return self._keep(super().fct)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return self._keep(super().panel)
+
+    @cached_property
+    def launch(self) -> DataFrame:
+        return self._keep(super().launch)
+
+
+_SHARED: dict[tuple, SharedWarehouse] = {}
+
+
+def shared_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> SharedWarehouse:
+    """The session's shared warehouse over ``data_dir``."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings)
+    if key not in _SHARED:
+        _SHARED[key] = SharedWarehouse(spark, data_dir, settings)
+    return _SHARED[key]
+
+
 class WrittenWarehouse(Warehouse):
     """A warehouse whose staging tables and marts are written once and read
     back, so that later tables start from Parquet instead of recomputing (and
@@ -191,37 +237,37 @@ def run_mart_build(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def stage_meta_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).stg_meta
+    return shared_warehouse(spark, data_dir).stg_meta
 
 
 def stage_reviews_slim_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).stg_slim
+    return shared_warehouse(spark, data_dir).stg_slim
 
 
 def stage_reviews_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).stg_full
+    return shared_warehouse(spark, data_dir).stg_full
 
 
 def target_universe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).universe
+    return shared_warehouse(spark, data_dir).universe
 
 
 def universe_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse(spark, data_dir)
+    wh = shared_warehouse(spark, data_dir)
     return uni.universe_stats(wh.products, wh.rules)
 
 
 def dim_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).dim
+    return shared_warehouse(spark, data_dir).dim
 
 
 def fct_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).fct
+    return shared_warehouse(spark, data_dir).fct
 
 
 def niche_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).panel
+    return shared_warehouse(spark, data_dir).panel
 
 
 def mart_launch_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).launch
+    return shared_warehouse(spark, data_dir).launch
