@@ -4,10 +4,22 @@ X ≈ W H with W ≥ 0 (rows × k) and H ≥ 0 (k × columns), fitted by the
 multiplicative updates of Lee and Seung for the Frobenius loss.  W stays
 distributed, one k-vector per matrix row; H has k × columns entries and is
 the only state on the driver, so the columns (a vocabulary) must be bounded.
-Each iteration is one pass over the rows (``mapInPandas``) that updates
-their W rows against the broadcast H and emits per-partition partial sums of
-WᵀX, WᵀW and the loss terms; H is then updated from those sums.  The loss
-never increases under these updates.
+
+Each pass is one Spark job over the rows (``mapInPandas``):
+
+* against the broadcast H, every row's W vector gets ``inner`` multiplicative
+  updates (the W sub-problem is separable by row, so this needs no
+  communication);
+* each partition emits its partial sums of WᵀX (k × columns), WᵀW (k × k)
+  and the loss terms; these are summed by a Spark aggregation keyed by the
+  position in the statistics vector (partial aggregation runs in the same
+  stage), so the driver receives one k × columns table per pass whatever
+  the number of partitions;
+* H then gets ``inner`` multiplicative updates from those sums.
+
+Every single update leaves the loss unchanged or lower, so the loss reported
+per pass never increases.  Passes stop at ``max_passes`` or when a pass
+lowers the loss by less than ``tol`` times the loss of the first pass.
 
 The per-partition kernel is pickled by value, so executors need only numpy
 and pandas, not this package.
@@ -26,54 +38,65 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 EPS = 1e-10
 
 
-def _doc_vectors(matrix: DataFrame) -> DataFrame:
-    """One row per document: term indices and weights as arrays."""
+def doc_vectors(matrix: DataFrame) -> DataFrame:
+    """One row per document of a long-form matrix (doc_id, term_index,
+    weight): term indices and weights as arrays."""
     return matrix.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("_e")).select(
         "doc_id", F.col("_e.term_index").alias("idx"), F.col("_e.weight").alias("val"))
 
 
-def _init_w(doc_id: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Deterministic start for a document's W row from its id and the seed."""
-    out = np.empty((len(doc_id), k))
-    for i, d in enumerate(doc_id):
-        out[i] = np.random.default_rng([seed, int(d) & 0xFFFFFFFFFFFFFFFF]).uniform(0.1, 1.0, size=k)
-    return out
+def init_w(doc_id: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Deterministic start for the W rows from the document ids and the
+    seed: a splitmix-style hash of (seed, id, topic) mapped into [0.1, 1)."""
+    ids = doc_id.astype(np.uint64)[:, None]
+    topics = np.arange(k, dtype=np.uint64)[None, :]
+    with np.errstate(over="ignore"):
+        z = ids * np.uint64(0x9E3779B97F4A7C15) + topics * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(seed)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+    return 0.1 + 0.9 * (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
 
+def _batch_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row position, column index and value of every stored entry."""
+    lengths = pdf["idx"].map(len).to_numpy()
+    rows = np.repeat(np.arange(len(pdf)), lengths)
+    idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"]]) if len(rows) else np.zeros(0, np.int64)
+    val = np.concatenate([np.asarray(a, dtype=float) for a in pdf["val"]]) if len(rows) else np.zeros(0)
+    return rows, idx, val
 
-def _nmf_pass(k: int, vocab: int, seed: int, h_b, first: bool):
-    """The per-partition kernel of one NMF iteration."""
+
+def _nmf_pass(k: int, vocab: int, seed: int, inner: int, h_b, first: bool):
+    """The per-partition kernel of one pass."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         h = h_b.value
         hht = h @ h.T
         wtx = np.zeros((k, vocab))
         wtw = np.zeros((k, k))
-        loss_cross = 0.0
-        loss_quad = 0.0
-        x_sq = 0.0
+        x_sq = cross = quad = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
-            if first:
-                w_rows = _init_w(pdf["doc_id"].to_numpy(), k, seed)
-            else:
-                w_rows = np.vstack(pdf["w"].to_numpy())
-            new_w = np.empty_like(w_rows)
-            for i, (idx, val) in enumerate(zip(pdf["idx"], pdf["val"])):
-                idx = np.asarray(idx, dtype=np.int64)
-                val = np.asarray(val, dtype=float)
-                xh = h[:, idx] @ val
-                w = w_rows[i] * xh / (w_rows[i] @ hht + EPS)
-                new_w[i] = w
-                wtx[:, idx] += np.outer(w, val)
-                wtw += np.outer(w, w)
-                x_sq += float(val @ val)
-                loss_cross += float(w @ (h[:, idx] @ val))
-                loss_quad += float(w @ hht @ w)
+            n = len(pdf)
+            rows, idx, val = _batch_arrays(pdf)
+            w = init_w(pdf["doc_id"].to_numpy(), k, seed) if first else np.vstack(pdf["w"].to_numpy())
+            # X Hᵀ for the batch (n × k), fixed while H is fixed.
+            xht = np.column_stack([np.bincount(rows, weights=val * h[j, idx], minlength=n) for j in range(k)])
+            for _ in range(inner):
+                w = w * xht / (w @ hht + EPS)
+            # Partial sums for the H update and the loss ‖X - WH‖² expanded.
+            for j in range(k):
+                wtx[j] += np.bincount(idx, weights=val * w[rows, j], minlength=vocab)
+            wtw += w.T @ w
+            x_sq += float(val @ val)
+            cross += float(np.sum(w * xht))
+            quad += float(np.sum((w @ hht) * w))
             yield pd.DataFrame({"kind": 0, "doc_id": pdf["doc_id"], "idx": pdf["idx"], "val": pdf["val"],
-                                "w": list(new_w), "stat": [None] * len(pdf)})
-        stat = np.concatenate([wtx.ravel(), wtw.ravel(), [x_sq, loss_cross, loss_quad]])
+                                "w": list(w), "stat": None})
+        stat = np.concatenate([wtx.ravel(), wtw.ravel(), [x_sq, cross, quad]])
         yield pd.DataFrame({"kind": [1], "doc_id": [0], "idx": [[]], "val": [[]], "w": [[]], "stat": [stat]})
 
     return run
@@ -82,36 +105,50 @@ def _nmf_pass(k: int, vocab: int, seed: int, h_b, first: bool):
 NMF_SCHEMA = "kind int, doc_id bigint, idx array<int>, val array<double>, w array<double>, stat array<double>"
 
 
-def fit_nmf(spark: SparkSession, matrix: DataFrame, k: int, vocab: int, iterations: int, seed: int
-            ) -> tuple[DataFrame, np.ndarray, list[float]]:
+def _summed_stats(out: DataFrame, size: int) -> np.ndarray:
+    """Element-wise sum of the per-partition statistics vectors, as a Spark
+    aggregation by position (map-side partial sums, then one small
+    reduce); the driver receives ``size`` numbers."""
+    parts = out.where(F.col("kind") == 1).select(F.posexplode("stat").alias("pos", "v"))
+    total = np.zeros(size)
+    for r in parts.groupBy("pos").agg(F.sum("v").alias("v")).collect():
+        total[r["pos"]] = r["v"]
+    return total
+
+
+def fit_nmf(spark: SparkSession, matrix: DataFrame, k: int, vocab: int, max_passes: int, seed: int,
+            inner: int = 10, tol: float = 1e-4) -> tuple[DataFrame, np.ndarray, list[float]]:
     """Fit W (distributed) and H (k × vocab, driver) to the long-form matrix.
 
     Returns the documents with their W rows, H, and the loss after each
-    iteration (loss at the updated W and the H it was fitted against).
-    Lineage is cut by a reliable checkpoint every few iterations.
+    pass (loss at the updated W and the H it was fitted against).
     """
     rng = np.random.default_rng(seed)
     h = rng.uniform(0.1, 1.0, size=(k, vocab))
-    docs = _doc_vectors(matrix).withColumn("w", F.lit(None).cast("array<double>"))
+    docs = doc_vectors(matrix).withColumn("w", F.lit(None).cast("array<double>"))
     losses: list[float] = []
-    previous = None
-    for it in range(iterations):
+    size = k * vocab + k * k + 3
+    for it in range(max_passes):
         h_b = spark.sparkContext.broadcast(h)
         out = docs.select("doc_id", "idx", "val", "w").mapInPandas(
-            _nmf_pass(k, vocab, seed, h_b, first=(it == 0)), NMF_SCHEMA)
-        out = out.checkpoint() if (it + 1) % 10 == 0 else out.persist()
-        stats = [r["stat"] for r in out.where(F.col("kind") == 1).select("stat").collect()]
-        total = np.sum(np.asarray(stats), axis=0)
+            _nmf_pass(k, vocab, seed, inner, h_b, first=(it == 0)), NMF_SCHEMA)
+        # A reliable checkpoint per pass: the plan of the next pass starts
+        # from the written rows (without it the plan, and its planning time,
+        # grows with every pass), and a lost executor costs one pass.
+        out = out.checkpoint(eager=True)
+        total = _summed_stats(out, size)
         wtx = total[: k * vocab].reshape(k, vocab)
         wtw = total[k * vocab: k * vocab + k * k].reshape(k, k)
         x_sq, cross, quad = total[-3:]
-        losses.append(float(x_sq - 2 * cross + quad))
-        h = h * wtx / (wtw @ h + EPS)
-        if previous is not None:
-            previous.unpersist()
-        previous = out
+        losses.append(float(max(x_sq - 2 * cross + quad, 0.0)))
+        for _ in range(inner):
+            h = h * wtx / (wtw @ h + EPS)
         docs = out.where(F.col("kind") == 0).select("doc_id", "idx", "val", "w")
         h_b.unpersist()
+        # Stop when a pass lowers the loss by less than ``tol`` of the first
+        # pass's loss.
+        if len(losses) >= 2 and losses[0] > 0 and (losses[-2] - losses[-1]) / losses[0] < tol:
+            break
     return docs, h, losses
 
 

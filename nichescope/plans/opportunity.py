@@ -19,8 +19,11 @@ from nichescope.settings import DEFAULT, Settings
 METRICS = ("demand_growth", "market_openness", "quality_gap", "uncrowded")
 Z_COLUMNS = ("z_growth", "z_openness", "z_quality_gap", "z_uncrowded")
 
-# Whole-table window over a niche-level table (bounded by the niche count).
-ALL_NICHES = Window.partitionBy()
+
+def all_niches() -> Window:
+    """Whole-table window over a niche-level table (bounded by the niche
+    count)."""
+    return Window.partitionBy()
 
 
 def niche_indicators(panel: DataFrame, dim: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -103,12 +106,12 @@ def niche_score(indicators: DataFrame, settings: Settings = DEFAULT, strict: boo
         intensity.alias("new_entry_intensity"),
     ).withColumn("uncrowded", F.when(F.col("new_entry_intensity").isNotNull(),
                                      1 - F.least(F.col("new_entry_intensity"), F.lit(1.0))))
-    filled = metrics.select("*", *[F.coalesce(F.col(m), F.median(m).over(ALL_NICHES)).alias(f"_f_{m}")
+    filled = metrics.select("*", *[F.coalesce(F.col(m), F.median(m).over(all_niches())).alias(f"_f_{m}")
                                    for m in METRICS])
     zcols = []
     for m, z in zip(METRICS, Z_COLUMNS):
-        mean = F.avg(f"_f_{m}").over(ALL_NICHES)
-        sd = F.stddev_pop(f"_f_{m}").over(ALL_NICHES)
+        mean = F.avg(f"_f_{m}").over(all_niches())
+        sd = F.stddev_pop(f"_f_{m}").over(all_niches())
         zcols.append(F.when(sd.isNotNull() & (sd > 0) & ~F.isnan(sd), (F.col(f"_f_{m}") - mean) / sd)
                      .otherwise(F.lit(0.0)).alias(z))
     scored = filled.select("*", *zcols)
@@ -116,7 +119,7 @@ def niche_score(indicators: DataFrame, settings: Settings = DEFAULT, strict: boo
     score = sum((F.lit(wi) * F.col(z) for wi, z in zip(w, Z_COLUMNS)), F.lit(0.0))
     ranked = (scored.withColumn("opportunity_score", score)
               .withColumn("rank", F.row_number().over(
-                  ALL_NICHES.orderBy(F.col("opportunity_score").desc(), F.col("niche"))))
+                  all_niches().orderBy(F.col("opportunity_score").desc(), F.col("niche"))))
               .withColumn("low_confidence", F.col("demand_growth").isNull()))
     return ranked.select(*SCORE_COLUMNS)
 
@@ -211,7 +214,7 @@ def niche_archetype(scored: DataFrame) -> DataFrame:
     """Growing/flat × open/concentrated label per scored niche, with the
     number of niches per label."""
     growing = F.coalesce(F.col("demand_growth") > 0, F.lit(False))
-    is_open = F.coalesce(F.col("market_openness") >= F.median("market_openness").over(ALL_NICHES), F.lit(False))
+    is_open = F.coalesce(F.col("market_openness") >= F.median("market_openness").over(all_niches()), F.lit(False))
     labelled = scored.select(
         "niche", "demand_growth", "market_openness",
         F.concat(F.when(growing, "growing").otherwise("flat"), F.lit("_"),

@@ -83,7 +83,8 @@ def topic_summary(spark: SparkSession, docs: DataFrame, settings: Settings = DEF
         return spark.createDataFrame([(-1, 0, [], None)], TOPIC_SCHEMA)
     terms = [r["term"] for r in vocab_rows]
     k = n_topics(n_docs, settings)
-    fitted, h, losses = fit_nmf(spark, matrix, k, len(terms), settings.nmf_iterations, settings.seed)
+    fitted, h, losses = fit_nmf(spark, matrix, k, len(terms), settings.nmf_iterations, settings.seed,
+                                    inner=settings.nmf_inner_updates, tol=settings.nmf_tolerance)
     best = F.array_position(F.col("w"), F.array_max("w")).cast("int") - 1
     sizes = fitted.groupBy(best.alias("topic")).agg(F.count(F.lit(1)).alias("n_docs"))
     top = [(j, [terms[t] for t in np.argsort(-h[j], kind="stable")[: settings.nmf_top_terms]], losses[-1])
