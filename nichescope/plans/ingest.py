@@ -42,7 +42,7 @@ def ingest_products(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def _period_rows(raw: DataFrame, settings: Settings, ts_col: str = "timestamp") -> DataFrame:
+def period_rows(raw: DataFrame, settings: Settings, ts_col: str = "timestamp") -> DataFrame:
     """Reviews whose normalised date lies in the period; the test is also
     written on the raw value so the scan can skip row groups."""
     return (
@@ -54,7 +54,7 @@ def _period_rows(raw: DataFrame, settings: Settings, ts_col: str = "timestamp")
     )
 
 
-def _slim_projection(ts_col: str = "timestamp") -> list:
+def slim_projection(ts_col: str = "timestamp") -> list:
     return [
         F.col("parent_asin").cast("string"),
         F.col("asin").cast("string"),
@@ -66,8 +66,8 @@ def _slim_projection(ts_col: str = "timestamp") -> list:
     ]
 
 
-def _full_projection(settings: Settings, ts_col: str = "timestamp") -> list:
-    return _slim_projection(ts_col) + [
+def full_projection(settings: Settings, ts_col: str = "timestamp") -> list:
+    return slim_projection(ts_col) + [
         bounded_text("title", settings.review_title_max_chars).alias("review_title"),
         bounded_text("text", settings.text_max_chars).alias("text"),
         F.col("helpful_vote").cast("bigint"),
@@ -77,15 +77,15 @@ def _full_projection(settings: Settings, ts_col: str = "timestamp") -> list:
 def slim_reviews(raw: DataFrame, settings: Settings = DEFAULT, ts_col: str = "timestamp") -> DataFrame:
     """Slim review rows of all products within the period, one per kept input
     row (invalid ratings, NULL keys and repeats stay)."""
-    return _period_rows(raw, settings, ts_col).select(*_slim_projection(ts_col))
+    return period_rows(raw, settings, ts_col).select(*slim_projection(ts_col))
 
 
 def full_reviews(raw: DataFrame, universe: DataFrame, settings: Settings = DEFAULT,
                  ts_col: str = "timestamp") -> DataFrame:
     """Full-text rows of target-universe products within the period."""
-    rows = _period_rows(raw, settings, ts_col)
+    rows = period_rows(raw, settings, ts_col)
     return rows.join(universe.select("parent_asin"), "parent_asin", "left_semi").select(
-        *_full_projection(settings, ts_col))
+        *full_projection(settings, ts_col))
 
 
 def run_product_ingest(products: DataFrame, out_path: str, settings: Settings = DEFAULT) -> dict:
@@ -122,7 +122,7 @@ def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_
         .withColumn("_day", epoch_to_date(F.col(ts_col), settings.micros_above))
         .where(F.col("_day").between(F.lit(settings.period_start).cast("date"),
                                      F.lit(settings.period_end).cast("date")))
-        .select(*_full_projection(settings, ts_col))
+        .select(*full_projection(settings, ts_col))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
@@ -166,7 +166,7 @@ def sample_reviews(spark: SparkSession, reviews_path: str, settings: Settings =
     """Slim rows of the first ``sample_reviews`` review rows in stored order,
     with their 1-based ``row_index``."""
     first = with_row_index(spark, reviews_path).where(F.col("row_index") <= settings.sample_reviews)
-    return _period_rows(first, settings).select(F.col("row_index"), *_slim_projection())
+    return period_rows(first, settings).select(F.col("row_index"), *slim_projection())
 
 
 def sample_products(spark: SparkSession, products_path: str, settings: Settings = DEFAULT) -> DataFrame:

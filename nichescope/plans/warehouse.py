@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from nichescope.plans import ingest, marts, staging, universe as uni
 from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
+from nichescope.sources.feed import scan_feed
 from nichescope.sources.tables import (
+    FEED_LINES,
     PRODUCT_META,
     REVIEW_EVENTS,
     TARGET_RULES,
@@ -271,3 +273,8 @@ def niche_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_launch_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_warehouse(spark, data_dir).launch
+
+
+def jsonl_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed review rows of every parseable feed line."""
+    return scan_feed(read_table(spark, data_dir, FEED_LINES).select("file_name", "line_no", "value"))
