@@ -33,7 +33,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from nichescope.plans.ingest import FULL_COLUMNS, SLIM_COLUMNS, full_projection, period_rows
 from nichescope.settings import DEFAULT, Settings
@@ -42,7 +42,8 @@ from nichescope.sources.feed import LINE_KEY, line_count_columns, scan_feed
 # Version of the layout and columns of the ingest output; bump on change.
 SCHEMA_VERSION = 1
 
-FEED_SCHEMA = StructType.fromDDL("file_name string, line_no bigint, arrived_at timestamp, value string")
+FEED_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
+                          StructField("arrived_at", TimestampType()), StructField("value", StringType())])
 
 STATS_COLUMNS = ["lines_scanned", "lines_blank", "lines_malformed", "rows_parsed", "rows_kept_slim",
                  "rows_kept_full"]
