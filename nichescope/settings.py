@@ -88,10 +88,17 @@ class Settings:
     gbt_max_depth: int = 5
     gbt_min_instances: int = 100
     gbt_patience: int = 50
+    gbt_first_rounds: int = 150
+    # Split candidates per feature (histogram bins).
+    gbt_max_bins: int = 255
     threshold_levels: tuple[float, float, int] = (0.5, 0.99, 50)
     bootstrap_resamples: int = 200
     calibration_bins: int = 10
     permutation_repeats: int = 5
+    # Rows per random block inside which a feature is shuffled.
+    permutation_block_rows: int = 10000
+    # Fixed number of hash partitions of the training rows (repeatable fits).
+    model_partitions: int = 16
     whatif_max_reviews: int = 80
 
     # Sample (smoke) run sizes.

@@ -37,6 +37,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from nichescope.plans.ingest import FULL_COLUMNS, SLIM_COLUMNS, full_projection, period_rows
 from nichescope.settings import DEFAULT, Settings
+from nichescope.sources.files import list_names, path_exists, read_text, write_text
 from nichescope.sources.feed import LINE_KEY, line_count_columns, scan_feed
 
 # Version of the layout and columns of the ingest output; bump on change.
@@ -53,43 +54,6 @@ class IngestGuardError(RuntimeError):
     """The output folder belongs to another source, schema or run."""
 
 
-def _fs(spark: SparkSession, path: str):
-    """Hadoop file system and path object for ``path`` (local, HDFS, S3…)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 @dataclass
 class FeedIngest:
     """One feed ingest: a landing folder, an output folder and the target
@@ -131,9 +95,9 @@ class FeedIngest:
         if not has_meta:
             if has_data or has_commits:
                 raise IngestGuardError(f"{self.out_dir} holds ingest output without a metadata record")
-            _write_text(self.spark, self.meta_path, json.dumps(self.meta(), sort_keys=True))
+            write_text(self.spark, self.meta_path, json.dumps(self.meta(), sort_keys=True))
             return
-        stored = json.loads(_read_text(self.spark, self.meta_path))
+        stored = json.loads(read_text(self.spark, self.meta_path))
         if stored.get("source_revision") != self.source_revision:
             raise IngestGuardError(f"{self.out_dir} was written from source revision "
                                    f"{stored.get('source_revision')!r}, not {self.source_revision!r}")
@@ -230,11 +194,7 @@ class FeedIngest:
         return df.where(F.col("batch_id") <= last).drop("batch_id")
 
     def last_committed_batch(self) -> int | None:
-        commits = f"{self.checkpoint_dir}/commits"
-        if not path_exists(self.spark, commits):
-            return None
-        fs, p = _fs(self.spark, commits)
-        ids = [int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit()]
+        ids = [int(n) for n in list_names(self.spark, f"{self.checkpoint_dir}/commits") if n.isdigit()]
         return max(ids) if ids else None
 
     def slim_table(self) -> DataFrame:
