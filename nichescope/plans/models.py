@@ -135,52 +135,33 @@ def fit_logreg(train: DataFrame, prep: Preprocessing, settings: Settings = DEFAU
     return lr.fit(ordered(data, settings))
 
 
-def _gbt(settings: Settings, rounds: int) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="settled", weightCol="_w", maxIter=rounds,
-                         stepSize=settings.gbt_step_size, maxDepth=settings.gbt_max_depth,
-                         minInstancesPerNode=settings.gbt_min_instances, maxBins=settings.gbt_max_bins,
-                         subsamplingRate=1.0,
-                         featureSubsetStrategy="all", seed=settings.seed)
-
-
 def fit_gbt(train: DataFrame, valid: DataFrame, prep: Preprocessing, settings: Settings = DEFAULT
             ) -> GBTClassificationModel:
     """Boosted trees with positives weighted by negatives/positives, stopped
-    early on the validation year: the kept number of rounds is the one with
-    the lowest (class-weighted) validation log-loss, found once ``gbt_patience`` later rounds
-    bring no improvement (or the round limit is reached).
-
-    Rounds grow from ``gbt_first_rounds`` as far as the patience needs; each fit's
-    validation loss after every round comes from one distributed pass
-    (``evaluateEachIteration``).  With full row and feature sampling a fit
-    is deterministic, so the final refit with the kept number of rounds
-    equals the first rounds of the longer fit.
+    early on the validation year.
+
+    One fit over training and validation rows together, the validation rows
+    marked by ``validationIndicatorCol``: Spark adds rounds while the
+    validation log-loss improves and returns the model with the best round
+    count.  Validation rows carry the training weights, so that loss
+    measures the objective the rounds minimise.  With full row and feature
+    sampling and a fixed row layout the fit is deterministic.
     """
     _, _, n_pos, n_neg = class_weights(train)
-    pos_weight = n_neg / n_pos
-    weight = F.when(F.col("settled") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0))
-    data = ordered(tree_inputs(train, prep).withColumn("_w", weight), settings).persist(StorageLevel.MEMORY_AND_DISK)
-    # Validation rows carry the training weights, so the validation loss
-    # measures the objective the rounds minimise.
-    check = tree_inputs(valid, prep).withColumn("_w", weight).persist(StorageLevel.MEMORY_AND_DISK)
+    weight = F.when(F.col("settled") == 1, F.lit(n_neg / n_pos)).otherwise(F.lit(1.0))
+    rows = (train.withColumn("_valid", F.lit(False))
+            .unionByName(valid.withColumn("_valid", F.lit(True))))
+    data = ordered(tree_inputs(rows, prep).withColumn("_w", weight), settings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rounds = min(settings.gbt_first_rounds, settings.gbt_max_iter)
-        while True:
-            model = _gbt(settings, rounds).fit(data)
-            losses = list(model.evaluateEachIteration(check))
-            best = min(range(len(losses)), key=lambda i: (losses[i], i))
-            if best + settings.gbt_patience < len(losses) or rounds >= settings.gbt_max_iter:
-                break
-            # Just enough rounds to see ``gbt_patience`` rounds after the
-            # best one; a fit's first rounds equal a shorter fit's.
-            rounds = min(max(best + settings.gbt_patience + 1, rounds + settings.gbt_patience),
-                         settings.gbt_max_iter)
-        if best + 1 < model.getNumTrees:
-            model = _gbt(settings, best + 1).fit(data)
-        return model
+        gbt = GBTClassifier(featuresCol="features", labelCol="settled", weightCol="_w",
+                            validationIndicatorCol="_valid", validationTol=0.0,
+                            maxIter=settings.gbt_max_iter, stepSize=settings.gbt_step_size,
+                            maxDepth=settings.gbt_max_depth, minInstancesPerNode=settings.gbt_min_instances,
+                            maxBins=settings.gbt_max_bins, subsamplingRate=1.0, featureSubsetStrategy="all",
+                            seed=settings.seed)
+        return gbt.fit(data)
     finally:
         data.unpersist()
-        check.unpersist()
 
 
 def probability(model, inputs: DataFrame) -> DataFrame:

@@ -87,8 +87,6 @@ class Settings:
     gbt_step_size: float = 0.05
     gbt_max_depth: int = 5
     gbt_min_instances: int = 100
-    gbt_patience: int = 50
-    gbt_first_rounds: int = 150
     # Split candidates per feature (histogram bins).
     gbt_max_bins: int = 255
     threshold_levels: tuple[float, float, int] = (0.5, 0.99, 50)
