@@ -233,18 +233,27 @@ def train_settlement_model(launch: DataFrame, settings: Settings = DEFAULT, eval
     valid_scored = _scored(_with_early_reviews(model.score_gbt(valid), launch))
     model.threshold = float(mcc_threshold(valid_scored, settings).first()["threshold"])
     if evaluate:
-        test = _with_early_reviews(cohort.where(F.col("split") == "test"), launch)
-        for name, scorer in (("logreg", model.score_logreg), ("gbt", model.score_gbt)):
-            scored = _scored(scorer(test))
-            m = classifier_metrics(scored, model.threshold).first().asDict()
-            m["roc_auc"] = roc_auc(scored).first()["roc_auc"]
-            ap = curves.average_precision(curves.cumulative(curves.score_counts(scored))).first()
-            m["average_precision"] = ap["average_precision"]
-            model.metrics[name] = {k: (float(v) if v is not None else None) for k, v in m.items()}
-        model.metrics["n_trees"] = float(model.gbt.getNumTrees)
+        evaluate_models(model, cohort, launch)
     return model, cohort
 
 
+def evaluate_models(model: SettlementModel, cohort: DataFrame, launch: DataFrame) -> dict:
+    """Test-year metrics of both models at the chosen threshold (confusion
+    counts, precision, recall, F1, MCC, Brier, ROC-AUC, average precision),
+    stored in ``model.metrics``."""
+    test = _with_early_reviews(cohort.where(F.col("split") == "test"), launch)
+    for name, scorer in (("logreg", model.score_logreg), ("gbt", model.score_gbt)):
+        scored = _scored(scorer(test)).persist()
+        m = classifier_metrics(scored, model.threshold).first().asDict()
+        m["roc_auc"] = roc_auc(scored).first()["roc_auc"]
+        ap = curves.average_precision(curves.cumulative(curves.score_counts(scored))).first()
+        m["average_precision"] = ap["average_precision"]
+        model.metrics[name] = {k: (float(v) if v is not None else None) for k, v in m.items()}
+        scored.unpersist()
+    model.metrics["n_trees"] = float(model.gbt.getNumTrees)
+    return model.metrics
+
+
 def test_predictions(model: SettlementModel, cohort: DataFrame, kind: str = "gbt") -> DataFrame:
     """parent_asin, niche, launch_year, settled, pred_prob of the test
     launches."""
@@ -347,7 +356,8 @@ def fitted(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) ->
     """The session's settlement model over ``data_dir``, fitted once."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings)
     if key not in _FITTED:
-        _FITTED[key] = train_settlement_model(shared_warehouse(spark, data_dir, settings).launch, settings)
+        _FITTED[key] = train_settlement_model(shared_warehouse(spark, data_dir, settings).launch, settings,
+                                              evaluate=False)
     return _FITTED[key]
 
 
@@ -366,6 +376,8 @@ def run_settlement_model(spark: SparkSession, data_dir: str, settings: Settings
     the prediction table and save the bundle; returns the predictions as
     written."""
     model, cohort = fitted(spark, data_dir, settings)
+    if "gbt" not in model.metrics:
+        evaluate_models(model, cohort, shared_warehouse(spark, data_dir, settings).launch)
     base = run_folder(spark, "settlement_model")
     model.metrics["linear_attribution"] = {r["feature"]: r["mean_abs_contribution"]
                                            for r in linear_attribution(model, cohort).collect()}

@@ -65,7 +65,7 @@ class FeedIngest:
     universe: DataFrame
     source_revision: str
     settings: Settings = DEFAULT
-    files_per_batch: int = 4
+    files_per_batch: int = 50
     batches_run: list[int] = field(default_factory=list)
 
     # Layout ----------------------------------------------------------------
