@@ -27,7 +27,7 @@ def _norm_value(v, digits: int):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        return round(float(v), digits) + 0.0
+        return float(v) + 0.0
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
@@ -41,11 +41,29 @@ def _norm_value(v, digits: int):
     return v
 
 
+def _sort_key(x, digits: int):
+    if isinstance(x, float):
+        return (False, f"{round(x, digits) + 0.0:.{digits}f}")
+    if isinstance(x, tuple):
+        return (x is None, str(tuple(_sort_key(y, digits) for y in x)))
+    return (x is None, str(x))
+
+
 def _rows(df: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
         out.append(tuple(_norm_value(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x, digits) for x in r))
+
+
+def _close(a, b, digits: int) -> bool:
+    """Equal, with floats equal up to 10^-digits (sums in another order
+    differ in the last bits)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10.0 ** -digits, abs_tol=10.0 ** -digits)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(sdf, digits: int = 6) -> tuple[list[str], list[tuple]]:
@@ -69,4 +87,4 @@ def assert_matches(sdf, con, sql: str, digits: int = 6) -> None:
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     assert len(s_rows) == len(d_rows), f"row count {len(s_rows)} != {len(d_rows)}"
     for a, b in zip(s_rows, d_rows):
-        assert a == b, f"first difference:\n spark  {a}\n duckdb {b}"
+        assert _close(a, b, digits), f"first difference:\n spark  {a}\n duckdb {b}"
