@@ -103,9 +103,13 @@ def tree_inputs(df: DataFrame, prep: Preprocessing, features: list[str] = FEATUR
     return _assemble(df, [prep.imputed(f) for f in features], features)
 
 
-def ordered(df: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Rows in a fixed layout: hash partitions by product, sorted inside."""
-    return df.repartition(settings.model_partitions, "parent_asin").sortWithinPartitions("parent_asin")
+def ordered(df: DataFrame, settings: Settings = DEFAULT, n_rows: int = 0) -> DataFrame:
+    """Rows in a fixed layout: hash partitions by product, sorted inside.
+    The partition count grows with the row count (at least
+    ``model_partitions``, about ``model_rows_per_partition`` rows each), so
+    the same data always gets the same layout."""
+    parts = max(settings.model_partitions, -(-n_rows // settings.model_rows_per_partition))
+    return df.repartition(parts, "parent_asin").sortWithinPartitions("parent_asin")
 
 
 def class_weights(train: DataFrame) -> tuple[float, float, int, int]:
@@ -132,7 +136,7 @@ def fit_logreg(train: DataFrame, prep: Preprocessing, settings: Settings = DEFAU
     lr = LogisticRegression(featuresCol="features", labelCol="settled", weightCol="_w",
                             regParam=1.0 / (n_pos + n_neg), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=200, tol=1e-8)
-    return lr.fit(ordered(data, settings))
+    return lr.fit(ordered(data, settings, n_pos + n_neg))
 
 
 def fit_gbt(train: DataFrame, valid: DataFrame, prep: Preprocessing, settings: Settings = DEFAULT
@@ -151,7 +155,8 @@ def fit_gbt(train: DataFrame, valid: DataFrame, prep: Preprocessing, settings: S
     weight = F.when(F.col("settled") == 1, F.lit(n_neg / n_pos)).otherwise(F.lit(1.0))
     rows = (train.withColumn("_valid", F.lit(False))
             .unionByName(valid.withColumn("_valid", F.lit(True))))
-    data = ordered(tree_inputs(rows, prep).withColumn("_w", weight), settings).persist(StorageLevel.MEMORY_AND_DISK)
+    data = (ordered(tree_inputs(rows, prep).withColumn("_w", weight), settings, n_pos + n_neg)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         gbt = GBTClassifier(featuresCol="features", labelCol="settled", weightCol="_w",
                             validationIndicatorCol="_valid", validationTol=0.0,

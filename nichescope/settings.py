@@ -95,8 +95,10 @@ class Settings:
     permutation_repeats: int = 5
     # Rows per random block inside which a feature is shuffled.
     permutation_block_rows: int = 10000
-    # Fixed number of hash partitions of the training rows (repeatable fits).
+    # Hash partitions of the training rows (repeatable fits): at least this
+    # many, about model_rows_per_partition rows each.
     model_partitions: int = 16
+    model_rows_per_partition: int = 200_000
     whatif_max_reviews: int = 80
 
     # Sample (smoke) run sizes.
