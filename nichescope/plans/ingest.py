@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nichescope.functions.columns import (
     bounded_text,
@@ -89,20 +89,19 @@ def full_reviews(raw: DataFrame, universe: DataFrame, settings: Settings = DEFAU
 
 
 def run_product_ingest(products: DataFrame, out_path: str, settings: Settings = DEFAULT) -> dict:
-    """Write the flat product table and return its run statistics
-    (rows read and written, share with a parsed price), observed in the
-    same pass as the write."""
+    """Write the flat product table and return its run statistics (rows
+    read and written, share with a parsed price).  Counts come from the
+    written Parquet files: the row count from their footers, the price
+    count from one column."""
     flat = ingest_products(products, settings)
-    obs = Observation("product_ingest")
-    observed = flat.observe(obs, F.count(F.lit(1)).alias("rows"),
-                            F.count(F.col("price")).alias("rows_with_price"))
-    observed.write.mode("overwrite").parquet(out_path)
-    stats = obs.get
-    rows = int(stats["rows"])
+    flat.write.mode("overwrite").parquet(out_path)
+    written = products.sparkSession.read.parquet(out_path)
+    row = written.agg(F.count(F.lit(1)).alias("rows"), F.count(F.col("price")).alias("with_price")).first()
+    rows = int(row["rows"])
     return {
         "rows_read": rows,
         "rows_written": rows,
-        "price_parse_rate": (int(stats["rows_with_price"]) / rows) if rows else None,
+        "price_parse_rate": (int(row["with_price"]) / rows) if rows else None,
     }
 
 
@@ -113,12 +112,10 @@ def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_
     The period-filtered rows are read once and kept (memory, spilling to
     disk) while the slim table and then the full-text table are written; a
     lost block is recomputed from the scan.  Returns rows scanned, kept slim
-    and kept full.
+    and kept full, counted from the input and the written Parquet footers.
     """
-    scanned = Observation("review_scan")
     rows = (
-        raw.observe(scanned, F.count(F.lit(1)).alias("rows_scanned"))
-        .where(in_period_raw(F.col(ts_col), settings.period_start, settings.period_end, settings.micros_above))
+        raw.where(in_period_raw(F.col(ts_col), settings.period_start, settings.period_end, settings.micros_above))
         .withColumn("_day", epoch_to_date(F.col(ts_col), settings.micros_above))
         .where(F.col("_day").between(F.lit(settings.period_start).cast("date"),
                                      F.lit(settings.period_end).cast("date")))
@@ -126,16 +123,14 @@ def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        slim = rows.select(*SLIM_COLUMNS)
-        slim_obs = Observation("slim")
-        slim.observe(slim_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(slim_path)
+        rows.select(*SLIM_COLUMNS).write.mode("overwrite").parquet(slim_path)
         full = rows.join(universe.select("parent_asin"), "parent_asin", "left_semi").select(*FULL_COLUMNS)
-        full_obs = Observation("full")
-        full.observe(full_obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(full_path)
+        full.write.mode("overwrite").parquet(full_path)
+        spark = raw.sparkSession
         return {
-            "rows_scanned": int(scanned.get["rows_scanned"]),
-            "rows_kept_slim": int(slim_obs.get["n"]),
-            "rows_kept_full": int(full_obs.get["n"]),
+            "rows_scanned": raw.count(),
+            "rows_kept_slim": spark.read.parquet(slim_path).count(),
+            "rows_kept_full": spark.read.parquet(full_path).count(),
         }
     finally:
         rows.unpersist()

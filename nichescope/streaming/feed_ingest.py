@@ -32,7 +32,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from nichescope.plans.ingest import FULL_COLUMNS, SLIM_COLUMNS, full_projection, period_rows
@@ -109,26 +109,26 @@ class FeedIngest:
 
     # One micro-batch ---------------------------------------------------------
     def _process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        line_obs = Observation(f"lines_{batch_id}")
-        observed = lines.select(*LINE_KEY, "value").observe(line_obs, *line_count_columns())
-        kept = (period_rows(scan_feed(observed), self.settings)
+        lines = lines.select(*LINE_KEY, "value").persist()
+        kept = (period_rows(scan_feed(lines), self.settings)
                 .select(*LINE_KEY, *full_projection(self.settings)).persist())
         try:
-            slim_obs, full_obs = Observation(f"slim_{batch_id}"), Observation(f"full_{batch_id}")
-            (kept.select(*LINE_KEY, *SLIM_COLUMNS).observe(slim_obs, F.count(F.lit(1)).alias("n"))
-             .write.mode("overwrite").parquet(f"{self.out_dir}/slim/batch_id={batch_id}"))
+            slim_path = f"{self.out_dir}/slim/batch_id={batch_id}"
+            full_path = f"{self.out_dir}/full/batch_id={batch_id}"
+            kept.select(*LINE_KEY, *SLIM_COLUMNS).write.mode("overwrite").parquet(slim_path)
             targets = self.spark.read.parquet(self.universe_path)
             (kept.join(targets, "parent_asin", "left_semi").select(*LINE_KEY, *FULL_COLUMNS)
-             .observe(full_obs, F.count(F.lit(1)).alias("n"))
-             .write.mode("overwrite").parquet(f"{self.out_dir}/full/batch_id={batch_id}"))
-            counts = line_obs.get
+             .write.mode("overwrite").parquet(full_path))
+            counts = lines.agg(*line_count_columns()).first()
             stats = [(int(counts["lines_scanned"]), int(counts["lines_blank"]), int(counts["lines_malformed"]),
-                      int(counts["rows_parsed"]), int(slim_obs.get["n"]), int(full_obs.get["n"]))]
+                      int(counts["rows_parsed"]), self.spark.read.parquet(slim_path).count(),
+                      self.spark.read.parquet(full_path).count())]
             (self.spark.createDataFrame(stats, ", ".join(f"{c} bigint" for c in STATS_COLUMNS))
              .coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/stats/batch_id={batch_id}"))
             self.batches_run.append(batch_id)
         finally:
             kept.unpersist()
+            lines.unpersist()
 
     # Runs --------------------------------------------------------------------
     def _stage_universe(self) -> None:
