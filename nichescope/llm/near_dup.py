@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nichescope.llm import textcols
 from nichescope.llm.components import components
-from nichescope.llm.stages import keyed, read_documents, same_row, settle
+from nichescope.llm.stages import keyed, read_documents, settle
 
 SHINGLE_WORDS = 5
 #: Documents are linked from this Jaccard similarity on, in percent.
@@ -55,7 +55,12 @@ def shingle_sets(batch: pa.RecordBatch, words: int = SHINGLE_WORDS) -> Iterator[
             yield np.zeros(0, np.uint64)
 
 
-def _place(x: np.ndarray) -> np.ndarray:
+def first_place(shingles: np.ndarray) -> np.ndarray:
+    """The first permutation: spreads hashes over the numbers below 2**32."""
+    return (textcols.mix(shingles ^ np.uint64(textcols.CHECK_BASE)) >> np.uint64(32)).astype(np.uint32)
+
+
+def second_place(x: np.ndarray) -> np.ndarray:
     """The second permutation, of the numbers below 2**32."""
     x = (x ^ (x >> np.uint32(16))) * np.uint32(0x85EBCA6B)
     x = (x ^ (x >> np.uint32(13))) * np.uint32(0xC2B2AE35)
@@ -65,8 +70,8 @@ def _place(x: np.ndarray) -> np.ndarray:
 def circulant_minhash(shingles: np.ndarray, starts: np.ndarray, coordinates: int) -> np.ndarray:
     """One row of ``coordinates`` minima for each run of shingles that begins at
     ``starts``; no run may be empty."""
-    spread = (textcols.mix(shingles ^ np.uint64(textcols.CHECK_BASE)) >> np.uint64(32)).astype(np.uint32)
-    return np.stack([np.minimum.reduceat(_place(spread - np.uint32(k)), starts) for k in range(coordinates)], axis=1)
+    spread = first_place(shingles)
+    return np.stack([np.minimum.reduceat(second_place(spread - np.uint32(k)), starts) for k in range(coordinates)], axis=1)
 
 
 def _signatures(batches):

@@ -45,7 +45,3 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     return docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
-
-def same_row(left: DataFrame, right: DataFrame):
-    """Join condition between two tables that carry id and text_key."""
-    return left["id"].eqNullSafe(right["id"]) & (left["text_key"] == right["text_key"])
