@@ -5,6 +5,10 @@ here spans the border between a word and the white space after it, so a text's
 ids are those of its pieces one after another, and a frequent piece is only
 encoded once.  A text with white space other than blanks and line breaks is
 encoded in one go.
+
+Most pieces are a Latin word with perhaps a full stop or comma.  The tokenizer
+parts these before it looks for merges, so its merge model can be given the word
+alone, which takes a third of the time of a full encoding.
 """
 
 from __future__ import annotations
@@ -16,8 +20,9 @@ from functools import lru_cache
 import numpy as np
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-#: Distinct pieces that a worker remembers before it starts anew (about 200 MB).
-REMEMBERED = 750_000
+#: Distinct pieces after which a worker starts a new set; it keeps the set before
+#: too, from which pieces still in use return (together about 250 MB).
+REMEMBERED = 500_000
 
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 #: A vocabulary that drops white space needs words only.
@@ -29,6 +34,18 @@ def tokenizer_folder(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
+#: A line break, a word of letters whose lower case is one letter each, a mark.
+_PLAIN = re.compile(r"(\n?)( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)").fullmatch
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter with which a byte-level vocabulary writes each byte: its own
+    character if that is visible, else the next one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class PieceEncoder:
     """``encode`` gives the ids of a text as little-endian unsigned 32-bit
     integers, with ``end_id`` appended."""
@@ -37,25 +54,46 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        name = os.path.basename(path)
         self._tokenizer = Tokenizer.from_file(path)
-        self._pieces = _PIECES[os.path.basename(path)].findall
+        self._merge = self._tokenizer.model.tokenize
+        self._pieces, self._folds, self._letters = _PIECES[name].findall, name == WORD_BPE, _byte_letters()
         self._known: dict[str, bytes] = {}
-        self._end = np.array([end_id], "<u4").tobytes()
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._before: dict[str, bytes] = {}
+        self._end = self._bytes([end_id])
+        self._marks = {x: self._whole(x) for x in ("", "\n", ".", ",")}
+
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _learn(self, piece: str) -> bytes:
+        """The ids of one piece, which is then known."""
+        found = self._known.get(piece) or self._before.get(piece)
+        if found is None:
+            parts = _PLAIN(piece)
+            if not parts:
+                found = self._whole(piece)
+            elif parts[1] or parts[3]:
+                found = self._marks[parts[1]] + self._learn(parts[2]) + self._marks[parts[3]]
+            else:
+                word = (piece.lower() if self._folds else piece).encode().decode("latin-1").translate(self._letters)
+                found = self._bytes([x.id for x in self._merge(word)])
+        self._known[piece] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         if _OTHER_SPACE.search(text):
-            return self._encode([text])[0] + self._end
-        pieces = self._pieces(text)
-        known = self._known
-        if new := [x for x in dict.fromkeys(pieces) if x not in known]:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            known.update(zip(new, self._encode(new), strict=True))
+            return self._whole(text) + self._end
+        if len(self._known) > REMEMBERED:
+            self._known, self._before = {}, self._known
+        pieces, known = self._pieces(text), self._known
+        for x in pieces:
+            if x not in known:
+                self._learn(x)
         return b"".join([known[x] for x in pieces]) + self._end
 
 
