@@ -26,7 +26,7 @@ from nichescope.llm.stages import keyed, read_documents, settle
 SEQUENCE_TOKENS = 2048
 DOCUMENT_END = 0
 #: Pieces of one length are numbered in so many parts side by side.
-PARTS = 256
+PARTS = 32
 
 
 @dataclass(frozen=True)

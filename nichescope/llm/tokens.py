@@ -6,7 +6,7 @@ ids are those of its pieces one after another, and a frequent piece is only
 encoded once.  A text with white space other than blanks and line breaks is
 encoded in one go.
 
-Most pieces are a Latin word with perhaps a full stop or comma.  The tokenizer
+Most pieces are a Latin word with perhaps some marks behind it.  The tokenizer
 parts these before it looks for merges, so its merge model can be given the word
 alone, which takes a third of the time of a full encoding.
 """
@@ -15,10 +15,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 #: Distinct pieces after which a worker starts a new set; it keeps the set before
 #: too, from which pieces still in use return (together about 250 MB).
@@ -34,8 +33,9 @@ def tokenizer_folder(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
-#: A line break, a word of letters whose lower case is one letter each, a mark.
-_PLAIN = re.compile(r"(\n?)( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)").fullmatch
+#: A line break, a word of letters whose lower case is one letter each, and marks;
+#: an apostrophe could belong to the word.
+_PLAIN = re.compile(r"(\n?)( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 def _byte_letters() -> dict[int, str]:
@@ -61,35 +61,49 @@ class PieceEncoder:
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
         self._end = self._bytes([end_id])
-        self._marks = {x: self._whole(x) for x in ("", "\n", ".", ",")}
+        self._marks: dict[str, bytes] = {}
 
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _whole(self, text: str) -> bytes:
         return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _learn(self, piece: str) -> bytes:
-        """The ids of one piece, which is then known."""
-        found = self._known.get(piece) or self._before.get(piece)
+    def _mark(self, text: str) -> bytes:
+        found = self._marks.get(text)
+        if found is None:
+            found = self._marks[text] = self._whole(text)
+        return found
+
+    def _word(self, word: str) -> bytes:
+        found = self._known.get(word) or self._before.get(word)
+        if found is None:
+            text = (word.lower() if self._folds else word).encode().decode("latin-1").translate(self._letters)
+            found = self._bytes([x.id for x in self._merge(text)])
+        self._known[word] = found
+        return found
+
+    def _learn(self, piece: str) -> None:
+        """Make the ids of a piece known."""
+        found = self._before.get(piece)
         if found is None:
             parts = _PLAIN(piece)
-            if not parts:
+            if parts is None:
                 found = self._whole(piece)
-            elif parts[1] or parts[3]:
-                found = self._marks[parts[1]] + self._learn(parts[2]) + self._marks[parts[3]]
             else:
-                word = (piece.lower() if self._folds else piece).encode().decode("latin-1").translate(self._letters)
-                found = self._bytes([x.id for x in self._merge(word)])
+                start, word, marks = parts.groups()
+                found = self._word(word)
+                if start or marks:
+                    found = self._mark(start) + found + self._mark(marks)
         self._known[piece] = found
-        return found
 
     def encode(self, text: str) -> bytes:
         if _OTHER_SPACE.search(text):
             return self._whole(text) + self._end
         if len(self._known) > REMEMBERED:
             self._known, self._before = {}, self._known
+            self._marks.clear()
         pieces, known = self._pieces(text), self._known
         for x in pieces:
             if x not in known:
