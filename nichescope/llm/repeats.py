@@ -89,8 +89,7 @@ def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def shared_anchors(rows: DataFrame, w: Windows) -> DataFrame:
-    """Anchors that occur more than once, with ``mixed``: whether their spans
-    differ.  A span that occurs twice needs no look at its windows."""
+    """Anchors that occur more than once."""
     def find(batches):
         for batch in textcols.slices(batches, "text", 2 << 20):
             a, c, doc, first, last, back = anchors(*w.symbols(*textcols.utf8(batch.column("text"))), w)
@@ -99,11 +98,23 @@ def shared_anchors(rows: DataFrame, w: Windows) -> DataFrame:
                  *(pa.array(x.astype(np.int32)) for x in (first, last, back))], ["a", "c", "row", "first", "last", "back"])
 
     found = rows.select("row", "text").mapInArrow(find, ANCHORS)
-    common = (found.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("low"), F.max("c").alias("high"))
-              .where("n > 1").select(F.col("a").alias("common"), (F.col("low") != F.col("high")).alias("mixed")))
+    common = found.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("a").alias("common"))
     return settle(found.join(common, F.col("a") == F.col("common")).drop("common"), "shared_anchors")
 
 
+def ranked_anchors(rows: DataFrame, w: Windows) -> DataFrame:
+    """Anchors that occur more than once, with ``n``, how often the same span
+    stands around them, ``leads``, whether this is the first of those, and
+    ``kinds``, how many different spans the anchor has."""
+    found = shared_anchors(rows, w)
+    place = F.struct("row", "first")
+    same = found.groupBy("a", "c").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("lead"))
+    kinds = same.groupBy("a").agg(F.count(F.lit(1)).alias("kinds")).withColumnRenamed("a", "of_a")
+    same = same.join(kinds, F.col("a") == F.col("of_a")).select(F.col("a").alias("of_a"), F.col("c").alias("of_c"), "n", "lead", "kinds")
+    return (found.join(same, (F.col("a") == F.col("of_a")) & (F.col("c") == F.col("of_c")))
+            .withColumn("leads", place == F.col("lead")).drop("of_a", "of_c", "lead"))
+
+
 def covered(starts: np.ndarray, stops: np.ndarray, length: int, n: int) -> np.ndarray:
     """Which of ``n`` symbols lie in a window whose number is in one of the
     ranges starts to stops (inclusive)."""

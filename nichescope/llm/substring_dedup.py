@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescope.llm import textcols
-from nichescope.llm.repeats import Windows, covered, numbered, shared_anchors
+from nichescope.llm.repeats import Windows, covered, numbered, ranked_anchors
 from nichescope.llm.stages import read_documents, settle
 
 
@@ -54,14 +54,10 @@ def window_hashes(rows: DataFrame, w: Windows) -> DataFrame:
 def repeated_spans(rows: DataFrame, w: Windows = WORD_WINDOWS) -> DataFrame:
     """row and spans (ranges of window numbers) of all windows that also start
     earlier: in a smaller row, or before in the same one."""
-    anchors = shared_anchors(rows, w)
-    place = F.struct("row", "first")
-    leads = anchors.groupBy("a", "c").agg(F.min(place).alias("lead")).toDF("a_", "c_", "lead")
-    ranked = (anchors.join(leads, (F.col("a") == F.col("a_")) & (F.col("c") == F.col("c_")))
-              .withColumn("leads", place == F.col("lead")))
+    ranked = ranked_anchors(rows, w)
     # All spans like it but the first are repeats; the first one's windows may
     # stand earlier in a span that goes on differently.
-    spans = settle(ranked.where("mixed or not leads").groupBy("row", "leads")
+    spans = settle(ranked.where("kinds > 1 or not leads").groupBy("row", "leads")
                    .agg(F.collect_list(F.struct("first", "last")).alias("spans")), "repeated_spans")
     unclear = spans.where("leads").select(F.col("row").alias("of_row"), "spans")
     windows = settle(window_hashes(rows.join(unclear, F.col("row") == F.col("of_row")), w), "window_hashes")

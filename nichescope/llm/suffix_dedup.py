@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescope.llm import textcols
-from nichescope.llm.repeats import Windows, covered, numbered, shared_anchors
+from nichescope.llm.repeats import Windows, covered, numbered, ranked_anchors
 from nichescope.llm.stages import read_documents, settle
 from nichescope.llm.substring_dedup import window_hashes
 
@@ -153,17 +153,11 @@ def _cut_spans(w: Windows) -> Callable:
 def repeated_strings(rows: DataFrame, w: Windows = BYTE_STRINGS) -> DataFrame:
     """row and spans (ranges of window numbers) of all strings of ``w.length``
     bytes that also start elsewhere."""
-    anchors = shared_anchors(rows, w)
-    kinds = anchors.groupBy("a", "c").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("lead"))
-    crowded = kinds.groupBy("a").agg(F.count(F.lit(1)).alias("kinds")).toDF("a__", "kinds")
-    kinds = (kinds.join(crowded, F.col("a") == F.col("a__"))
-             .select(F.col("a").alias("a_"), F.col("c").alias("c_"), "n", "lead", "kinds"))
-    ranked = anchors.join(kinds, (F.col("a") == F.col("a_")) & (F.col("c") == F.col("c_")))
     # A span that occurs twice is repeated as a whole.  One of each kind meets
     # the other kinds around its anchor.
     spans = settle(
-        ranked.withColumn("leads", F.struct("row", "first") == F.col("lead"))
-        .withColumn("role", F.when(F.col("mixed") & F.col("leads"), F.when(F.col("kinds") > GROUP_SPANS, "count").otherwise("sort")))
+        ranked_anchors(rows, w)
+        .withColumn("role", F.when((F.col("kinds") > 1) & F.col("leads"), F.when(F.col("kinds") > GROUP_SPANS, "count").otherwise("sort")))
         .where("n > 1 or role is not null")
         .groupBy("row", "role").agg(
             F.collect_list(F.struct("a", "first", "last", "back")).alias("spans"),
