@@ -45,10 +45,22 @@ def is_blank(value: str | Column = "value") -> Column:
 
 
 def parsed_object(value: str | Column = "value") -> Column:
-    """The line as a VARIANT when it is a JSON object, else NULL."""
+    """The line as a VARIANT when it is one JSON object and nothing else, else
+    NULL.
+
+    The parser stops at the end of the first value, so the line is read as the
+    first element of an array: whatever follows the object breaks the array or
+    shows up as a further element.
+    """
     body = trimmed(value)
-    v = F.try_parse_json(body)
-    return F.when(body.startswith("{") & v.isNotNull(), v)
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",1]")))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == "1") & F.try_variant_get(whole, "$[2]", "string").isNull()
+    return F.when(body.startswith("{") & alone, F.try_variant_get(whole, "$[0]", "variant"))
+
+
+def allow_repeated_keys(lines: DataFrame) -> None:
+    """An object may name a key twice; the last value counts."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def field(v: Column, name: str, type_name: str) -> Column:
@@ -61,6 +73,7 @@ def scan_feed(lines: DataFrame) -> DataFrame:
     """Typed review rows of the parseable lines, keyed by (file_name,
     line_no); a line sent twice gives a row per occurrence.  Any further
     columns of ``lines`` (such as ``arrived_at``) are carried along."""
+    allow_repeated_keys(lines)
     extra = [c for c in lines.columns if c not in ("value", *LINE_KEY)]
     with_v = lines.select(*LINE_KEY, *extra, parsed_object("value").alias("_v"))
     return (with_v.where(F.col("_v").isNotNull())
@@ -82,4 +95,5 @@ def line_count_columns() -> list[Column]:
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """One row of ``line_count_columns`` over ``lines``, in one pass."""
+    allow_repeated_keys(lines)
     return lines.agg(*line_count_columns())

@@ -53,3 +53,12 @@ def test_repeated_lines_give_one_row_each(spark):
     line = LINES[0][1]
     lines = spark.createDataFrame([("f1", 1, line), ("f2", 1, line)], "file_name string, line_no bigint, value string")
     assert scan_feed(lines).count() == 2
+
+
+def test_only_a_single_object_is_a_record(spark):
+    # Made-up lines: an object with something behind it is junk, one that repeats a key is not.
+    lines = ['{"rating": 1} junk', '{"rating": 1}{"rating": 2}', '{"rating": 1},', '{"rating": 1}, 1', '{"rating": 1}, {}',
+             '{"rating": 3, "rating": 4}', ' {"rating": 5} ', '[{"rating": 1}]', '{"rating": 1']
+    table = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file_name string, line_no long, value string")
+    assert {r["line_no"]: r["rating"] for r in scan_feed(table).collect()} == {5: 4.0, 6: 5.0}
+    assert line_counts(table).first()["lines_malformed"] == 7
