@@ -48,25 +48,26 @@ FROM (SELECT review_month, CAST(sum(n_reviews) AS BIGINT) AS n_reviews FROM nich
 WINDOW w AS (ORDER BY review_month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)""")
 
 NICHE_INDICATOR_CTES = r"""
-, ind_rows AS (
-  SELECT *, datediff('month', review_month, (SELECT max(review_month) FROM niche_monthly)) AS m_ago FROM niche_monthly
+, last_month AS (SELECT max(review_month) AS m FROM niche_monthly),
+this_year AS (
+  SELECT niche, sum(n_reviews) AS reviews, sum(n_new_products) AS entrants, avg(n_active_products) AS active,
+         sum(n_reviews * top5_review_share) AS top5, sum(n_reviews * low_rating_share) AS low
+  FROM niche_monthly, last_month WHERE review_month > m - INTERVAL 12 MONTH GROUP BY niche
+),
+year_before AS (
+  SELECT niche, sum(n_reviews) AS reviews FROM niche_monthly, last_month
+  WHERE review_month BETWEEN m - INTERVAL 23 MONTH AND m - INTERVAL 12 MONTH GROUP BY niche
+),
+flags AS (
+  SELECT niche, CAST(bool_or(in_target_niche) AS INTEGER) AS contains_target, count_if(is_hexagon) AS hexagon_products
+  FROM dim_product GROUP BY niche
 ),
 niche_indicators AS (
-  SELECT i.niche, count(*) AS n_months,
-         CAST(sum(n_reviews) FILTER (WHERE m_ago < 12) AS BIGINT) AS recent_reviews,
-         CAST(sum(n_reviews) FILTER (WHERE m_ago >= 12 AND m_ago < 24) AS BIGINT) AS prior_reviews,
-         avg(n_active_products) FILTER (WHERE m_ago < 12) AS avg_active_recent,
-         sum(top5_review_share * n_reviews) FILTER (WHERE m_ago < 12)
-           / nullif(sum(n_reviews) FILTER (WHERE m_ago < 12), 0) AS avg_top5_share,
-         sum(low_rating_share * n_reviews) FILTER (WHERE m_ago < 12)
-           / nullif(sum(n_reviews) FILTER (WHERE m_ago < 12), 0) AS low_rating_share,
-         CAST(sum(n_new_products) FILTER (WHERE m_ago < 12) AS BIGINT) AS new_products_recent,
-         max(f.contains_target) AS contains_target, max(f.hexagon_products) AS hexagon_products
-  FROM ind_rows i LEFT JOIN (
-    SELECT niche, CAST(max(CASE WHEN in_target_niche THEN 1 ELSE 0 END) AS INTEGER) AS contains_target,
-           count(*) FILTER (WHERE is_hexagon) AS hexagon_products
-    FROM dim_product GROUP BY niche) f USING (niche)
-  GROUP BY i.niche
+  SELECT niche, n_months, CAST(y.reviews AS BIGINT) AS recent_reviews, CAST(b.reviews AS BIGINT) AS prior_reviews,
+         y.active AS avg_active_recent, y.top5 / y.reviews AS avg_top5_share, y.low / y.reviews AS low_rating_share,
+         CAST(y.entrants AS BIGINT) AS new_products_recent, contains_target, hexagon_products
+  FROM (SELECT niche, count(*) AS n_months FROM niche_monthly GROUP BY niche)
+  LEFT JOIN this_year y USING (niche) LEFT JOIN year_before b USING (niche) LEFT JOIN flags USING (niche)
 )
 """
 
