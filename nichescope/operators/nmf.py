@@ -1,28 +1,19 @@
 """Distributed non-negative matrix factorisation (multiplicative updates).
 
 X ≈ W H with W ≥ 0 (rows × k) and H ≥ 0 (k × columns), fitted by the
-multiplicative updates of Lee and Seung for the Frobenius loss.  W stays
-distributed, one k-vector per matrix row; H has k × columns entries and is
-the only state on the driver, so the columns (a vocabulary) must be bounded.
-
-Each pass is one Spark job over the rows (``mapInPandas``):
-
-* against the broadcast H, every row's W vector gets ``inner`` multiplicative
-  updates (the W sub-problem is separable by row, so this needs no
-  communication);
-* each partition emits its partial sums of WᵀX (k × columns), WᵀW (k × k)
-  and the loss terms; these are summed by a Spark aggregation keyed by the
-  position in the statistics vector (partial aggregation runs in the same
-  stage), so the driver receives one k × columns table per pass whatever
-  the number of partitions;
-* H then gets ``inner`` multiplicative updates from those sums.
-
-Every single update leaves the loss unchanged or lower, so the loss reported
-per pass never increases.  Passes stop at ``max_passes`` or when a pass
-lowers the loss by less than ``tol`` times the loss of the first pass.
-
-The per-partition kernel is pickled by value, so executors need only numpy
-and pandas, not this package.
+multiplicative updates of Lee and Seung for the Frobenius loss.  X, W and H
+are all distributed tables: X holds one row per stored entry, W one row per
+document and H one row per term, each with k numbers.  Only k × k sums reach
+Spark's driver, so neither the documents nor the vocabulary are bounded.
+
+The problem is symmetric, and so is the code: a half pass fixes one factor,
+joins it to X, sums the products per row of the other factor and updates that
+one ``inner`` times.  The updates of one row need only its own sums and the
+k × k products of the fixed factor.
+
+Every update leaves the loss unchanged or lower.  Passes stop when one lowers
+the loss by less than ``tol`` times the loss of the first pass, which
+happens within 1 / ``tol`` passes.
 """
 
 from __future__ import annotations
@@ -32,124 +23,106 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from nichescope.session import run_folder
+from nichescope.sources.files import delete_folder
+
 EPS = 1e-10
 
 
-def doc_vectors(matrix: DataFrame) -> DataFrame:
-    """One row per document of a long-form matrix (doc_id, term_index,
-    weight): term indices and weights as arrays."""
-    return matrix.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("_e")).select(
-        "doc_id", F.col("_e.term_index").alias("idx"), F.col("_e.weight").alias("val"))
+def _names(prefix: str, k: int) -> list[str]:
+    return [f"{prefix}{j}" for j in range(k)]
 
 
-def init_w(doc_id: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Deterministic start for the W rows from the document ids and the
-    seed: a splitmix-style hash of (seed, id, topic) mapped into [0.1, 1)."""
-    ids = doc_id.astype(np.uint64)[:, None]
-    topics = np.arange(k, dtype=np.uint64)[None, :]
-    with np.errstate(over="ignore"):
-        z = ids * np.uint64(0x9E3779B97F4A7C15) + topics * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(seed)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return 0.1 + 0.9 * (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+def start_factor(keys: DataFrame, key: str, k: int, seed: int) -> DataFrame:
+    """``key`` and f0..f(k-1): values in [0.1, 1) from a hash of the key, the
+    topic and the seed, so that a rerun starts alike."""
+    unit = [F.pmod(F.xxhash64(F.col(key), F.lit(j), F.lit(seed)), F.lit(1 << 31)) / float(1 << 31) for j in range(k)]
+    return keys.select(key, *[(0.1 + 0.9 * u).alias(f) for u, f in zip(unit, _names("f", k))])
 
 
-def _batch_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row position, column index and value of every stored entry."""
-    lengths = pdf["idx"].map(len).to_numpy()
-    rows = np.repeat(np.arange(len(pdf)), lengths)
-    idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"]]) if len(rows) else np.zeros(0, np.int64)
-    val = np.concatenate([np.asarray(a, dtype=float) for a in pdf["val"]]) if len(rows) else np.zeros(0)
-    return rows, idx, val
+def gram(factor: DataFrame, k: int) -> np.ndarray:
+    """Sums of f_i × f_j over all rows (k × k)."""
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    row = factor.agg(*[F.sum(F.col(f"f{i}") * F.col(f"f{j}")) for i, j in pairs]).first()
+    out = np.zeros((k, k))
+    for (i, j), v in zip(pairs, row):
+        out[i, j] = out[j, i] = v or 0.0
+    return out
 
 
-def _nmf_pass(k: int, vocab: int, seed: int, inner: int, h_b, first: bool):
-    """The per-partition kernel of one pass."""
+def _updates(key: str, k: int, inner: int, fixed_gram: np.ndarray):
+    """Kernel over rows of (key, f0.., b0..): ``inner`` multiplicative
+    updates of f, with b the row's sums against the fixed factor."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        h = h_b.value
-        hht = h @ h.T
-        wtx = np.zeros((k, vocab))
-        wtw = np.zeros((k, k))
-        x_sq = cross = quad = 0.0
         for pdf in batches:
-            if pdf.empty:
-                continue
-            n = len(pdf)
-            rows, idx, val = _batch_arrays(pdf)
-            w = init_w(pdf["doc_id"].to_numpy(), k, seed) if first else np.vstack(pdf["w"].to_numpy())
-            # X Hᵀ for the batch (n × k), fixed while H is fixed.
-            xht = np.column_stack([np.bincount(rows, weights=val * h[j, idx], minlength=n) for j in range(k)])
+            f = pdf[_names("f", k)].to_numpy()
+            b = pdf[_names("b", k)].to_numpy()
             for _ in range(inner):
-                w = w * xht / (w @ hht + EPS)
-            # Partial sums for the H update and the loss ‖X - WH‖² expanded.
-            for j in range(k):
-                wtx[j] += np.bincount(idx, weights=val * w[rows, j], minlength=vocab)
-            wtw += w.T @ w
-            x_sq += float(val @ val)
-            cross += float(np.sum(w * xht))
-            quad += float(np.sum((w @ hht) * w))
-            yield pd.DataFrame({"kind": 0, "doc_id": pdf["doc_id"], "idx": pdf["idx"], "val": pdf["val"],
-                                "w": list(w), "stat": None})
-        stat = np.concatenate([wtx.ravel(), wtw.ravel(), [x_sq, cross, quad]])
-        yield pd.DataFrame({"kind": [1], "doc_id": [0], "idx": [[]], "val": [[]], "w": [[]], "stat": [stat]})
+                f = f * b / (f @ fixed_gram + EPS)
+            out = pd.DataFrame(f, columns=_names("f", k))
+            out.insert(0, key, pdf[key].to_numpy())
+            out["cross"] = (f * b).sum(axis=1)
+            yield out
 
     return run
 
 
-NMF_SCHEMA = "kind int, doc_id bigint, idx array<int>, val array<double>, w array<double>, stat array<double>"
-
-
-def _summed_stats(out: DataFrame, size: int) -> np.ndarray:
-    """Element-wise sum of the per-partition statistics vectors, as a Spark
-    aggregation by position (map-side partial sums, then one small
-    reduce); the driver receives ``size`` numbers."""
-    parts = out.where(F.col("kind") == 1).select(F.posexplode("stat").alias("pos", "v"))
-    total = np.zeros(size)
-    for r in parts.groupBy("pos").agg(F.sum("v").alias("v")).collect():
-        total[r["pos"]] = r["v"]
-    return total
+def half_pass(matrix: DataFrame, fixed: DataFrame, fixed_key: str, moving: DataFrame, key: str, k: int, inner: int,
+              fixed_gram: np.ndarray) -> DataFrame:
+    """The updated ``moving`` factor, with each row's part of ⟨X, WH⟩ in
+    ``cross``."""
+    sums = (matrix.join(fixed, fixed_key).groupBy(key)
+            .agg(*[F.sum(F.col("weight") * F.col(f)).alias(b) for f, b in zip(_names("f", k), _names("b", k))]))
+    rows = moving.select(key, *_names("f", k)).join(sums, key)
+    schema = ", ".join([f"`{key}` {matrix.schema[key].dataType.simpleString()}",
+                        *[f"{f} double" for f in _names("f", k)], "cross double"])
+    return rows.mapInPandas(_updates(key, k, inner, fixed_gram), schema)
 
 
-def fit_nmf(spark: SparkSession, matrix: DataFrame, k: int, vocab: int, max_passes: int, seed: int,
-            inner: int = 10, tol: float = 1e-4) -> tuple[DataFrame, np.ndarray, list[float]]:
-    """Fit W (distributed) and H (k × vocab, driver) to the long-form matrix.
+def fit_nmf(spark: SparkSession, matrix: DataFrame, k: int, seed: int, inner: int = 10, tol: float = 1e-4,
+            max_passes: int | None = None) -> tuple[DataFrame, DataFrame, list[float]]:
+    """Fit both factors to the long-form ``matrix`` (doc_id, term, weight).
 
-    Returns the documents with their W rows, H, and the loss after each
-    pass (loss at the updated W and the H it was fitted against).
+    Returns W (doc_id, f0..), H (term, f0..) and the loss after each pass.
+    ``max_passes`` ends the fit early, converged or not.  Each factor is
+    written in every half pass, which keeps the plan short and costs a lost
+    executor no more than one half pass; the copy before it is deleted.
     """
-    rng = np.random.default_rng(seed)
-    h = rng.uniform(0.1, 1.0, size=(k, vocab))
-    docs = doc_vectors(matrix).withColumn("w", F.lit(None).cast("array<double>"))
-    losses: list[float] = []
-    size = k * vocab + k * k + 3
-    for it in range(max_passes):
-        h_b = spark.sparkContext.broadcast(h)
-        out = docs.select("doc_id", "idx", "val", "w").mapInPandas(
-            _nmf_pass(k, vocab, seed, inner, h_b, first=(it == 0)), NMF_SCHEMA)
-        # A reliable checkpoint per pass: the plan of the next pass starts
-        # from the written rows (without it the plan, and its planning time,
-        # grows with every pass), and a lost executor costs one pass.
-        out = out.checkpoint(eager=True)
-        total = _summed_stats(out, size)
-        wtx = total[: k * vocab].reshape(k, vocab)
-        wtw = total[k * vocab: k * vocab + k * k].reshape(k, k)
-        x_sq, cross, quad = total[-3:]
-        losses.append(float(max(x_sq - 2 * cross + quad, 0.0)))
-        for _ in range(inner):
-            h = h * wtx / (wtw @ h + EPS)
-        docs = out.where(F.col("kind") == 0).select("doc_id", "idx", "val", "w")
-        h_b.unpersist()
-        # Stop when a pass lowers the loss by less than ``tol`` of the first
-        # pass's loss.
-        if len(losses) >= 2 and losses[0] > 0 and (losses[-2] - losses[-1]) / losses[0] < tol:
-            break
-    return docs, h, losses
+    folder = run_folder(spark, "nmf")
+    matrix = matrix.select("doc_id", "term", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    written: dict[str, str] = {}
+
+    def store(factor: DataFrame, name: str, step: int) -> DataFrame:
+        path = f"{folder}/{name}-{step}"
+        factor.write.parquet(path)
+        if name in written:
+            delete_folder(spark, written[name])
+        written[name] = path
+        return spark.read.schema(factor.schema).parquet(path)
+
+    try:
+        x_sq = matrix.agg(F.sum(F.col("weight") * F.col("weight"))).first()[0] or 0.0
+        w = store(start_factor(matrix.select("doc_id").distinct(), "doc_id", k, seed), "w", 0)
+        h = store(start_factor(matrix.select("term").distinct(), "term", k, seed + 1), "h", 0)
+        h_gram = gram(h, k)
+        losses: list[float] = []
+        while max_passes is None or len(losses) < max_passes:
+            step = len(losses) + 1
+            w = store(half_pass(matrix, h.drop("cross"), "term", w, "doc_id", k, inner, h_gram), "w", step)
+            w_gram = gram(w, k)
+            h = store(half_pass(matrix, w.drop("cross"), "doc_id", h, "term", k, inner, w_gram), "h", step)
+            h_gram = gram(h, k)
+            cross = h.agg(F.sum("cross")).first()[0] or 0.0
+            losses.append(float(max(x_sq - 2 * cross + np.sum(w_gram * h_gram), 0.0)))
+            if len(losses) >= 2 and losses[-2] - losses[-1] <= tol * losses[0]:
+                break
+        return w.drop("cross"), h.drop("cross"), losses
+    finally:
+        matrix.unpersist()
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,10 +2,10 @@
 
 TF-IDF: words of two or more word characters, lower-cased, English stop
 words removed, single words and adjacent word pairs; terms kept when they
-occur in at least ``nmf_min_df`` documents and in at most ``nmf_max_df`` of
-them, then the ``nmf_max_features`` most frequent.  Weight = term count ×
-(ln((1 + N) / (1 + df)) + 1), each document scaled to unit length.  All of
-it is exploded terms and aggregations.
+occur in at least ``nmf_min_df`` documents and in at most the share
+``nmf_max_df`` of them.  Weight = term count × (ln((1 + N) / (1 + df)) + 1),
+each document scaled to unit length.  All of it is exploded terms and
+aggregations; the vocabulary is a distributed table of any size.
 
 Topics come from the distributed factorisation in
 ``nichescope.operators.nmf``.
@@ -13,7 +13,6 @@ Topics come from the distributed factorisation in
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -25,10 +24,11 @@ TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 
 
 def focus_low_corpus(focus: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Low-rated focus reviews as documents: doc_id (hash of the review
-    key), parent_asin, user_id and the cleaned text."""
+    """Low-rated focus reviews as documents: doc_id (SHA-256 of the review
+    key: product, reviewer and text), parent_asin, user_id and the cleaned
+    text."""
     low = focus.where(F.col("rating") <= settings.low_rating_max)
-    return low.select(F.xxhash64("parent_asin", "user_id", "text").alias("doc_id"),
+    return low.select(F.sha2(F.to_json(F.struct("parent_asin", "user_id", "text")), 256).alias("doc_id"),
                       "parent_asin", "user_id", F.col("clean_text").alias("doc_text"))
 
 
@@ -45,55 +45,45 @@ def _terms(docs: DataFrame) -> DataFrame:
 
 
 def tfidf(docs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Long-form TF-IDF matrix: doc_id, term, term_index, tf, weight (unit
-    length per document).  Vocabulary terms are numbered 0.. by frequency."""
+    """Long-form TF-IDF matrix: doc_id, term, tf, weight (unit length per
+    document)."""
     counts = _terms(docs).groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    eligible = stats.where((F.col("df") >= settings.nmf_min_df) & (F.col("df") <= n_docs * settings.nmf_max_df))
-    # Distributed top-k over the term table: per-partition top rows, then a merge.
-    vocab = (eligible.orderBy(F.col("total").desc(), F.col("term")).limit(settings.nmf_max_features)
-             .withColumn("term_index", (F.row_number().over(
-                 Window.partitionBy().orderBy(F.col("total").desc(), F.col("term"))) - 1).cast("int"))
-             .select("term", "df", "term_index"))
+    vocab = (counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+             .where((F.col("df") >= settings.nmf_min_df) & (F.col("df") <= n_docs * settings.nmf_max_df)))
     idf = F.log((1 + n_docs) / (1 + F.col("df").cast("double"))) + 1
-    weighted = (counts.join(F.broadcast(vocab), "term")
-                .select("doc_id", "term", "term_index", "tf", (F.col("tf") * idf).alias("_w")))
+    weighted = counts.join(vocab, "term").select("doc_id", "term", "tf", (F.col("tf") * idf).alias("_w"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("doc_id")))
-    return weighted.select("doc_id", "term", "term_index", "tf", (F.col("_w") / norm).alias("weight"))
-
-
-def n_topics(n_docs: int, settings: Settings = DEFAULT) -> int:
-    """Topics to fit: ``nmf_topics``, fewer for small corpora."""
-    return min(settings.nmf_topics, max(2, n_docs // 5))
+    return weighted.select("doc_id", "term", "tf", (F.col("_w") / norm).alias("weight"))
 
 
 TOPIC_SCHEMA = "topic int, n_docs bigint, top_terms array<string>, final_loss double"
 
 
 def topic_summary(spark: SparkSession, docs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per topic: documents whose largest W entry is that topic, and the top
-    terms of its H row.  One placeholder row (topic -1) when the vocabulary
-    is too small to factorise."""
+    """Per topic: documents whose largest W entry is that topic (ties to the
+    smaller number), the top terms of its H row and the final loss.  One
+    placeholder row (topic -1) when fewer than two documents or two terms are
+    left to factorise."""
+    k = settings.nmf_topics
     matrix = tfidf(docs, settings).persist()
-    vocab_rows = matrix.select("term_index", "term").distinct().orderBy("term_index").collect()
-    n_docs = matrix.select("doc_id").distinct().count()
-    if len(vocab_rows) < 2 or n_docs < 2:
+    size = matrix.agg(F.count_distinct("term").alias("terms"), F.count_distinct("doc_id").alias("docs")).first()
+    if size["terms"] < 2 or size["docs"] < 2:
         matrix.unpersist()
         return spark.createDataFrame([(-1, 0, [], None)], TOPIC_SCHEMA)
-    terms = [r["term"] for r in vocab_rows]
-    k = n_topics(n_docs, settings)
-    fitted, h, losses = fit_nmf(spark, matrix, k, len(terms), settings.nmf_iterations, settings.seed,
-                                    inner=settings.nmf_inner_updates, tol=settings.nmf_tolerance)
-    best = F.array_position(F.col("w"), F.array_max("w")).cast("int") - 1
-    sizes = fitted.groupBy(best.alias("topic")).agg(F.count(F.lit(1)).alias("n_docs"))
-    top = [(j, [terms[t] for t in np.argsort(-h[j], kind="stable")[: settings.nmf_top_terms]], losses[-1])
-           for j in range(k)]
-    heads = spark.createDataFrame(top, "topic int, top_terms array<string>, final_loss double")
+    w, h, losses = fit_nmf(spark, matrix, k, settings.seed, inner=settings.nmf_inner_updates,
+                           tol=settings.nmf_tolerance)
     matrix.unpersist()
-    return (heads.join(sizes, "topic", "left")
-            .select("topic", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"), "top_terms",
-                    "final_loss"))
+    loads = F.array(*[f"f{j}" for j in range(k)])
+    best = F.array_position(loads, F.array_max(loads)).cast("int") - 1
+    sizes = w.groupBy(best.alias("topic")).agg(F.count(F.lit(1)).alias("n_docs"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("load").desc(), "term"))
+    top = (h.select("term", F.posexplode(loads).alias("topic", "load")).withColumn("place", place)
+           .where(F.col("place") <= settings.nmf_top_terms)
+           .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("_t")))
+    return (top.join(sizes, "topic", "left")
+            .select("topic", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"),
+                    F.col("_t.term").alias("top_terms"), F.lit(losses[-1]).alias("final_loss")))
 
 
 # Jobs, each of (spark, data_dir) ----------------------------------------------

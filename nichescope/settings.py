@@ -66,13 +66,11 @@ class Settings:
     trend_min_reviews: int = 50
     wilson_z: float = 1.96
     nmf_topics: int = 8
-    nmf_max_features: int = 3000
     nmf_min_df: int = 5
     nmf_max_df: float = 0.5
-    # Up to 40 passes of 10 updates each (400 updates), tolerance on the
-    # loss decrease per pass relative to the first pass's loss.
-    nmf_iterations: int = 40
-    nmf_inner_updates: int = 10
+    # Updates of each factor per pass; passes go on until one lowers the loss
+    # by less than this share of the first pass's loss.
+    nmf_inner_updates: int = 40
     nmf_tolerance: float = 1e-4
     nmf_top_terms: int = 8
 

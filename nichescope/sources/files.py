@@ -48,3 +48,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

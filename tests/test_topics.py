@@ -23,7 +23,7 @@ def _docs(spark):
 
 
 def test_tfidf_weights(spark):
-    settings = Settings(nmf_min_df=2, nmf_max_df=0.6, nmf_max_features=50)
+    settings = Settings(nmf_min_df=2, nmf_max_df=0.6)
     m = topics.tfidf(_docs(spark), settings).toPandas()
     n = len(DOCS)
     # 'the' and 'and' are stop words; numbers occur once (below min_df).
@@ -38,15 +38,25 @@ def test_tfidf_weights(spark):
     assert np.allclose(norms.to_numpy(), 1.0)
 
 
+def test_every_frequent_term_is_kept(spark):
+    # 1 800 words made up for the test, each in two documents: with the
+    # pairs of neighbours, 3 590 terms.
+    texts = [" ".join(f"word{i}x{j}" for j in range(180)) for i in range(10)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, doc_text string")
+    matrix = topics.tfidf(docs, Settings(nmf_min_df=2))
+    assert matrix.select("term").distinct().count() == 10 * (180 + 179)
+
+
 def test_nmf_loss_never_increases_and_separates_themes(spark):
-    settings = Settings(nmf_min_df=2, nmf_max_df=0.6, nmf_max_features=50)
-    matrix = topics.tfidf(_docs(spark), settings)
-    vocab = matrix.select("term_index").distinct().count()
-    fitted, h, losses = fit_nmf(spark, matrix, 2, vocab, 20, 42, inner=5, tol=0.0)
+    matrix = topics.tfidf(_docs(spark), Settings(nmf_min_df=2, nmf_max_df=0.6))
+    w, h, losses = fit_nmf(spark, matrix, 2, 42, inner=5, tol=0.0, max_passes=8)
     assert all(b <= a + 1e-9 for a, b in zip(losses, losses[1:]))
-    assert h.shape == (2, vocab) and (h >= 0).all()
-    best = fitted.select("doc_id", F.array_position("w", F.array_max("w")).alias("t")).collect()
-    by_doc = {r["doc_id"]: r["t"] for r in best}
+    x = matrix.toPandas().pivot(index="doc_id", columns="term", values="weight").fillna(0.0)
+    wp = w.toPandas().set_index("doc_id").loc[x.index].to_numpy()
+    hp = h.toPandas().set_index("term").loc[x.columns].to_numpy()
+    assert (wp >= 0).all() and (hp >= 0).all()
+    assert np.isclose(losses[-1], ((x.to_numpy() - wp @ hp.T) ** 2).sum())
+    by_doc = dict(zip(x.index, wp.argmax(axis=1)))
     assert len({by_doc[i] for i in range(8)}) == 1 and len({by_doc[i] for i in range(8, 16)}) == 1
     assert by_doc[0] != by_doc[8]
 
