@@ -73,6 +73,10 @@ def split_summary(labels: DataFrame, settings: Settings = DEFAULT, check: bool =
     return summary
 
 
+class SplitError(ValueError):
+    """A split is missing, too small or holds one class only."""
+
+
 def check_splits(summary: DataFrame, settings: Settings = DEFAULT) -> None:
     """Raise when a split is missing, too small or holds one class only.
     ``summary`` has one row per split, so collecting it is bounded."""
@@ -80,9 +84,9 @@ def check_splits(summary: DataFrame, settings: Settings = DEFAULT) -> None:
     for name in ("train", "valid", "test"):
         r = rows.get(name)
         if r is None or r["n"] < settings.min_split_rows:
-            raise ValueError(f"split {name!r} has fewer than {settings.min_split_rows} rows")
+            raise SplitError(f"split {name!r} has fewer than {settings.min_split_rows} rows")
         if r["positive_rate"] in (0.0, 1.0):
-            raise ValueError(f"split {name!r} holds a single class")
+            raise SplitError(f"split {name!r} holds a single class")
 
 
 def leakage_correlations(launch: DataFrame) -> DataFrame:

@@ -130,6 +130,9 @@ def calibration(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
 
 
+EARLY_TIERS = ("0", "1-2", "3-9", "10-29", "30+")
+
+
 def early_review_tier(reviews_90d: F.Column) -> F.Column:
     """'0', '1-2', '3-9', '10-29' or '30+' early reviews."""
     r = reviews_90d
@@ -143,6 +146,16 @@ def segment_rates(scored: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
 
 
+def reliability(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """breakdown, bin, n, actual_rate, mean_pred: the calibration bins
+    ('score') and the early-review tiers numbered from 1 ('tier')."""
+    tier_no = F.array_position(F.array(*[F.lit(t) for t in EARLY_TIERS]), F.col("tier")).cast("int")
+    columns = ["n", "actual_rate", F.col("mean_score").alias("mean_pred")]
+    by_score = calibration(scored, settings).select(F.lit("score").alias("breakdown"), "bin", *columns)
+    return by_score.unionByName(
+        segment_rates(scored).select(F.lit("tier").alias("breakdown"), tier_no.alias("bin"), *columns))
+
+
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
 def _scored(spark: SparkSession, data_dir: str, year: int | None = None, settings: Settings = DEFAULT) -> DataFrame:

@@ -17,7 +17,7 @@ order and gives identical models.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
@@ -31,8 +31,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nichescope.operators import curves
-from nichescope.plans.cohort import check_splits, cohort_features, settled_label, split_name, split_summary
-from nichescope.plans.evaluation import classifier_metrics, mcc_threshold, roc_auc
+from nichescope.plans.cohort import SplitError, check_splits, cohort_features, settled_label, split_name, split_summary
+from nichescope.plans.evaluation import average_precision, classifier_metrics, mcc_threshold, reliability, roc_auc
 from nichescope.plans.warehouse import shared_warehouse
 from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
@@ -223,18 +223,40 @@ def _with_early_reviews(df: DataFrame, launch: DataFrame) -> DataFrame:
     return df.join(launch.select("parent_asin", "reviews_90d"), "parent_asin", "left")
 
 
-def train_settlement_model(launch: DataFrame, settings: Settings = DEFAULT, evaluate: bool = True
-                           ) -> tuple[SettlementModel, DataFrame]:
-    """Label, features and split (refusing a small or one-class split), both
-    models, the MCC threshold on the validation year and, with
-    ``evaluate``, test metrics of both models.  Returns the model and the
-    labelled cohort (kept in memory, spilling to disk)."""
-    cohort = labelled_cohort(launch, settings).persist()
+@dataclass
+class Baseline:
+    """The logistic model, its preprocessing and the labelled cohort (kept in
+    memory, spilling to disk)."""
+
+    prep: Preprocessing
+    logreg: LogisticRegressionModel
+    cohort: DataFrame
+
+    def split(self, name: str) -> DataFrame:
+        return self.cohort.where(F.col("split") == name)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        return probability(self.logreg, linear_inputs(df, self.prep))
+
+
+def train_baseline(launch: DataFrame, settings: Settings = DEFAULT) -> Baseline:
+    """Label, features and split (refusing a small or one-class split), and
+    the logistic model alone."""
     check_splits(split_summary(settled_label(launch, settings), settings, check=False), settings)
+    cohort = labelled_cohort(launch, settings).persist()
     train = cohort.where(F.col("split") == "train")
-    valid = cohort.where(F.col("split") == "valid")
     prep = Preprocessing.fit(train)
-    model = SettlementModel(prep, fit_logreg(train, prep, settings), fit_gbt(train, valid, prep, settings))
+    return Baseline(prep, fit_logreg(train, prep, settings), cohort)
+
+
+def train_settlement_model(launch: DataFrame, settings: Settings = DEFAULT, evaluate: bool = True,
+                           baseline: Baseline | None = None) -> tuple[SettlementModel, DataFrame]:
+    """Both models (the logistic one fitted unless ``baseline`` is given), the
+    MCC threshold on the validation year and, with ``evaluate``, test metrics
+    of both models.  Returns the model and the labelled cohort."""
+    baseline = baseline or train_baseline(launch, settings)
+    cohort, prep, valid = baseline.cohort, baseline.prep, baseline.split("valid")
+    model = SettlementModel(prep, baseline.logreg, fit_gbt(baseline.split("train"), valid, prep, settings))
     valid_scored = _scored(_with_early_reviews(model.score_gbt(valid), launch))
     model.threshold = float(mcc_threshold(valid_scored, settings).first()["threshold"])
     if evaluate:
@@ -267,7 +289,37 @@ def test_predictions(model: SettlementModel, cohort: DataFrame, kind: str = "gbt
     return scored.select("parent_asin", "niche", "launch_year", "settled", "pred_prob")
 
 
-def linear_attribution(model: SettlementModel, cohort: DataFrame) -> DataFrame:
+def backtest(launch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Walk-forward test of the logistic model: one row per test year Y,
+    fitted on launches up to Y - 2 with the threshold chosen on Y - 1.
+
+    Labels, medians and scaling are learnt anew from each fold's training
+    rows.  Years in which a split is too small or holds one class are left
+    out; none left is an error.
+    """
+    years = sorted(r["launch_year"] for r in launch.select("launch_year").distinct().collect()
+                   if r["launch_year"] is not None)
+    rows = []
+    for year in years:
+        fold = replace(settings, train_max_year=year - 2, valid_year=year - 1, test_year=year)
+        try:
+            fitted_fold = train_baseline(launch, fold)
+        except SplitError:
+            continue
+        valid, test = (_scored(fitted_fold.score(fitted_fold.split(s))) for s in ("valid", "test"))
+        threshold = float(mcc_threshold(valid, fold).first()["threshold"])
+        ap = average_precision(test).first()
+        rows.append((year, fitted_fold.split("train").count(), ap["n"], ap["base_rate"], ap["average_precision"],
+                     roc_auc(test).first()["roc_auc"], threshold, classifier_metrics(test, threshold).first()["mcc"]))
+        fitted_fold.cohort.unpersist()
+    if not rows:
+        raise ValueError("no test year has three usable splits")
+    return launch.sparkSession.createDataFrame(
+        rows, "test_year int, n_train bigint, n_test bigint, base_rate double, average_precision double, "
+              "roc_auc double, threshold double, mcc double")
+
+
+def linear_attribution(model: SettlementModel | Baseline, cohort: DataFrame) -> DataFrame:
     """Per feature: mean |coefficient × standardised input| over test rows
     (the training mean of a standardised input is 0) and the sign of the
     correlation between the feature value and its contribution."""
@@ -354,21 +406,30 @@ def whatif_grid(model: SettlementModel, launch: DataFrame, settings: Settings =
 
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
+_BASELINES: dict[tuple, Baseline] = {}
 _FITTED: dict[tuple, tuple[SettlementModel, DataFrame]] = {}
 
 
+def baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> Baseline:
+    """The session's logistic model over ``data_dir``, fitted once."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings)
+    if key not in _BASELINES:
+        _BASELINES[key] = train_baseline(shared_warehouse(spark, data_dir, settings).launch, settings)
+    return _BASELINES[key]
+
+
 def fitted(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> tuple[SettlementModel, DataFrame]:
     """The session's settlement model over ``data_dir``, fitted once."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), settings)
     if key not in _FITTED:
         _FITTED[key] = train_settlement_model(shared_warehouse(spark, data_dir, settings).launch, settings,
-                                              evaluate=False)
+                                              evaluate=False, baseline=baseline(spark, data_dir, settings))
     return _FITTED[key]
 
 
 def logreg_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, cohort = fitted(spark, data_dir)
-    return test_predictions(model, cohort, "logreg").select("parent_asin", "launch_year", "settled", "pred_prob")
+    base = baseline(spark, data_dir)
+    return base.score(base.split("test")).select("parent_asin", "launch_year", "settled", "pred_prob")
 
 
 def gbt_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,8 +453,20 @@ def run_settlement_model(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def linear_attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = baseline(spark, data_dir)
+    return linear_attribution(base, base.cohort)
+
+
+def settlement_backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest(shared_warehouse(spark, data_dir).launch)
+
+
+def model_reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual settlement of the test launches, by score
+    tenth and by early-review tier."""
     model, cohort = fitted(spark, data_dir)
-    return linear_attribution(model, cohort)
+    launch = shared_warehouse(spark, data_dir).launch
+    return reliability(_scored(_with_early_reviews(test_predictions(model, cohort), launch)))
 
 
 def permutation_importance_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from nichescope.plans.opportunity import niche_indicators, niche_score
 from nichescope.plans.warehouse import shared_warehouse
+from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
 
 
@@ -98,6 +99,15 @@ def _rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) ->
     return newcomer_winrate(wh.launch, scored, settings)
 
 
+def run_newcomer_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write the newcomer table and return it as written.  Without a niche of
+    enough launches nothing is written."""
+    rates = _rates(spark, data_dir, settings)
+    out = f"{run_folder(spark, 'newcomers')}/newcomer_winrate"
+    rates.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def newcomer_winrate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rates(spark, data_dir)
 

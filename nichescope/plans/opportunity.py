@@ -9,11 +9,14 @@ niche-level tables only; no review-level data ever meets such a window.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nichescope.functions.columns import months_between_starts
 from nichescope.plans.warehouse import shared_warehouse
+from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
 
 METRICS = ("demand_growth", "market_openness", "quality_gap", "uncrowded")
@@ -136,11 +139,11 @@ def weight_draws(settings: Settings = DEFAULT) -> list[tuple[int, tuple[float, .
 
 def ranks_under_draws(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """(draw, niche, rank, base_rank): each niche ranked under every weight
-    draw.  The draws travel as a literal parameter array and are exploded per
-    niche, so the work is niches × draws with no join; each rank window holds
+    draw.  The draws travel as one literal (JSON) and are exploded per niche, so the work is niches × draws with no join; each rank window holds
     one draw's niches."""
-    draws = F.array(*[F.struct(F.lit(i).alias("draw"), *[F.lit(x).alias(f"w{j}") for j, x in enumerate(ws)])
-                      for i, ws in weight_draws(settings)])
+    table = [{"draw": i, **{f"w{j}": x for j, x in enumerate(ws)}} for i, ws in weight_draws(settings)]
+    fields = ", ".join(["draw: int", *[f"w{j}: double" for j in range(len(Z_COLUMNS))]])
+    draws = F.from_json(F.lit(json.dumps(table)), f"array<struct<{fields}>>")
     exploded = scored.select("niche", F.col("rank").alias("base_rank"), *Z_COLUMNS,
                              F.explode(draws).alias("d"))
     score = sum((F.col(f"d.w{j}") * F.col(z) for j, z in enumerate(Z_COLUMNS)), F.lit(0.0))
@@ -173,9 +176,23 @@ def rank_correlation(scored: DataFrame, settings: Settings = DEFAULT) -> DataFra
     )
 
 
-def score_with_stability(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """The niche score table with the rank-stability columns merged."""
-    return scored.join(rank_sensitivity(scored, settings), "niche", "left")
+def score_with_stability(indicators: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The full niche score table: score and rank, the metrics with their
+    inputs and z-scores, and how stable the rank is under other weights."""
+    scored = niche_score(indicators, settings)
+    inputs = indicators.select("niche", "n_months", "recent_reviews", "prior_reviews", "avg_top5_share",
+                               "low_rating_share")
+    return (scored.join(inputs, "niche").join(rank_sensitivity(scored, settings), "niche", "left")
+            .select("niche", "rank", "opportunity_score", "n_months", "recent_reviews", "prior_reviews", *METRICS,
+                    "new_entry_intensity", "avg_top5_share", "low_rating_share",
+                    F.col("z_growth").alias("z_demand_growth"), F.col("z_openness").alias("z_market_openness"),
+                    "z_quality_gap", "z_uncrowded", F.col("rank_median").alias("median_rank"), "rank_p10", "rank_p90",
+                    F.col("p_top5").alias("prob_top_n"), "low_confidence", "contains_target", "hexagon_products"))
+
+
+def rank_intervals(table: DataFrame, top: int = 12) -> DataFrame:
+    """Median rank and its 10 to 90 % interval for the best-scored niches."""
+    return table.where(F.col("rank") <= top).select("rank", "niche", "median_rank", "rank_p10", "rank_p90")
 
 
 def scorecard(scored: DataFrame, size: int = 15) -> DataFrame:
@@ -257,6 +274,16 @@ def niche_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir)
 
 
+def run_niche_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write the full niche score table and the rank intervals of its best
+    niches; returns the table as written."""
+    out = run_folder(spark, "niche_score")
+    score_with_stability(_indicators(spark, data_dir, settings), settings).write.parquet(f"{out}/niche_score")
+    written = spark.read.parquet(f"{out}/niche_score")
+    rank_intervals(written).write.parquet(f"{out}/rank_intervals")
+    return written
+
+
 def rank_sensitivity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_sensitivity(_scored(spark, data_dir))
 

@@ -122,3 +122,14 @@ def test_split_guard(spark):
 def test_leakage_correlations_shape(spark, sf_mid):
     row = cohort.leakage_correlations(shared_warehouse(spark, sf_mid).launch).first()
     assert row["n"] > 2 and -1 <= row["corr_later"] <= 1
+
+
+def test_backtest_of_the_test_year_agrees_with_the_logistic_model(spark, sf_mid, fitted):
+    model, labelled = fitted
+    rows = {r["test_year"]: r for r in models.settlement_backtest_table(spark, sf_mid).collect()}
+    test = labelled.where(F.col("split") == "test")
+    scored = model.score_logreg(test).select(F.col("settled").alias("label"), F.col("pred_prob").alias("score"))
+    got = rows[DEFAULT.test_year]
+    assert got["n_test"] == test.count()
+    assert got["roc_auc"] == pytest.approx(models.roc_auc(scored).first()["roc_auc"])
+    assert all(r["n_train"] >= DEFAULT.min_split_rows and -1 <= r["mcc"] <= 1 for r in rows.values())
