@@ -17,6 +17,7 @@ order and gives identical models.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
@@ -295,23 +296,28 @@ def backtest(launch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
     Labels, medians and scaling are learnt anew from each fold's training
     rows.  Years in which a split is too small or holds one class are left
-    out; none left is an error.
+    out; none left is an error.  The folds are independent and are fitted side
+    by side, ``backtest_parallelism`` at a time.
     """
     years = sorted(r["launch_year"] for r in launch.select("launch_year").distinct().collect()
                    if r["launch_year"] is not None)
-    rows = []
-    for year in years:
+
+    def test_fold(year: int) -> tuple | None:
         fold = replace(settings, train_max_year=year - 2, valid_year=year - 1, test_year=year)
         try:
             fitted_fold = train_baseline(launch, fold)
         except SplitError:
-            continue
+            return None
         valid, test = (_scored(fitted_fold.score(fitted_fold.split(s))) for s in ("valid", "test"))
         threshold = float(mcc_threshold(valid, fold).first()["threshold"])
         ap = average_precision(test).first()
-        rows.append((year, fitted_fold.split("train").count(), ap["n"], ap["base_rate"], ap["average_precision"],
-                     roc_auc(test).first()["roc_auc"], threshold, classifier_metrics(test, threshold).first()["mcc"]))
+        row = (year, fitted_fold.split("train").count(), ap["n"], ap["base_rate"], ap["average_precision"],
+               roc_auc(test).first()["roc_auc"], threshold, classifier_metrics(test, threshold).first()["mcc"])
         fitted_fold.cohort.unpersist()
+        return row
+
+    with ThreadPoolExecutor(settings.backtest_parallelism) as pool:
+        rows = [row for row in pool.map(test_fold, years) if row]
     if not rows:
         raise ValueError("no test year has three usable splits")
     return launch.sparkSession.createDataFrame(

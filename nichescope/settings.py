@@ -98,6 +98,8 @@ class Settings:
     model_partitions: int = 16
     model_rows_per_partition: int = 200_000
     whatif_max_reviews: int = 80
+    # Test years of the walk-forward test that are fitted at the same time.
+    backtest_parallelism: int = 8
 
     # Sample (smoke) run sizes.
     sample_products: int = 5000
