@@ -71,7 +71,7 @@ class Settings:
     # Updates of each factor per pass; passes go on until one lowers the loss
     # by less than this share of the first pass's loss.
     nmf_inner_updates: int = 40
-    nmf_tolerance: float = 1e-4
+    nmf_tolerance: float = 1e-3
     nmf_top_terms: int = 8
 
     # Settlement model.
