@@ -17,10 +17,13 @@ order and gives identical models.
 from __future__ import annotations
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -140,32 +143,85 @@ def fit_logreg(train: DataFrame, prep: Preprocessing, settings: Settings = DEFAU
     return lr.fit(ordered(data, settings, n_pos + n_neg))
 
 
+def scores_by_round(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """label, round and score: what the first ``round`` trees make of each row.
+
+    Each tree names the leaf that a row ends in; the leaves' values, listed in
+    the same order by the model's description, add up to the scores.
+    """
+    trees = [[float(x) for x in re.findall(r"Predict: (\S+)", tree)]
+             for tree in re.split(r"Tree \d+ ", model.toDebugString)[1:]]
+    values = np.zeros((len(trees), max(map(len, trees))))
+    for i, leaves in enumerate(trees):
+        values[i, : len(leaves)] = np.array(leaves) * model.treeWeights[i]
+
+    @F.pandas_udf("array<double>")
+    def running_scores(leaves: pd.Series) -> pd.Series:
+        at = np.stack(leaves.to_numpy()).astype(int)
+        margins = np.cumsum(values[np.arange(len(values)), at], axis=1)
+        return pd.Series(list(1 / (1 + np.exp(-2 * margins))))
+
+    leaves = model.transform(rows, {model.leafCol: "leaf"})
+    return (leaves.select(F.col("settled").alias("label"), F.posexplode(running_scores(vector_to_array("leaf"))))
+            .select("label", (F.col("pos") + 1).alias("round"), F.col("col").alias("score")))
+
+
+def best_round(precisions: list[float], patience: int) -> tuple[int, bool]:
+    """The round (from 1) with the best value before ``patience`` rounds pass
+    without a better one, and whether so many have passed."""
+    best = 0
+    for i, value in enumerate(precisions):
+        if value > precisions[best]:
+            best = i
+        if i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The model after its first ``n`` rounds."""
+    java, sc = model._java_obj, SparkContext._active_spark_context
+    trees = sc._gateway.new_array(sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = sc._gateway.new_array(sc._jvm.double, n)
+    for i, tree in enumerate(list(java.trees())[:n]):
+        trees[i], weights[i] = tree, model.treeWeights[i]
+    return GBTClassificationModel(sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        java.uid(), trees, weights, model.numFeatures, model.numClasses))
+
+
 def fit_gbt(train: DataFrame, valid: DataFrame, prep: Preprocessing, settings: Settings = DEFAULT
             ) -> GBTClassificationModel:
     """Boosted trees with positives weighted by negatives/positives, stopped
     early on the validation year.
 
-    One fit over training and validation rows together, the validation rows
-    marked by ``validationIndicatorCol``: Spark adds rounds while the
-    validation log-loss improves and returns the model with the best round
-    count.  Validation rows carry the training weights, so that loss
-    measures the objective the rounds minimise.  With full row and feature
-    sampling and a fixed row layout the fit is deterministic.
+    The best round is the one with the highest average precision on the
+    validation rows before ``gbt_patience`` rounds bring no better one.  All
+    rounds of a fit are judged in one pass; if the patience has not run out,
+    the fit is repeated with twice the rounds.  With full row and feature
+    sampling and a fixed row layout the fit is deterministic, so a longer one
+    begins with the same trees.
     """
     _, _, n_pos, n_neg = class_weights(train)
     weight = F.when(F.col("settled") == 1, F.lit(n_neg / n_pos)).otherwise(F.lit(1.0))
-    rows = (train.withColumn("_valid", F.lit(False))
-            .unionByName(valid.withColumn("_valid", F.lit(True))))
-    data = (ordered(tree_inputs(rows, prep).withColumn("_w", weight), settings, n_pos + n_neg)
+    data = (ordered(tree_inputs(train, prep).withColumn("_w", weight), settings, n_pos + n_neg)
             .persist(StorageLevel.MEMORY_AND_DISK))
+    checked = tree_inputs(valid, prep).select("settled", "features")
+    rounds = min(settings.gbt_first_rounds, settings.gbt_max_iter)
     try:
-        gbt = GBTClassifier(featuresCol="features", labelCol="settled", weightCol="_w",
-                            validationIndicatorCol="_valid", validationTol=0.0,
-                            maxIter=settings.gbt_max_iter, stepSize=settings.gbt_step_size,
-                            maxDepth=settings.gbt_max_depth, minInstancesPerNode=settings.gbt_min_instances,
-                            maxBins=settings.gbt_max_bins, subsamplingRate=1.0, featureSubsetStrategy="all",
-                            seed=settings.seed)
-        return gbt.fit(data)
+        while True:
+            model = GBTClassifier(
+                featuresCol="features", labelCol="settled", weightCol="_w", maxIter=rounds,
+                stepSize=settings.gbt_step_size, maxDepth=settings.gbt_max_depth,
+                minInstancesPerNode=settings.gbt_min_instances, maxBins=settings.gbt_max_bins,
+                subsamplingRate=1.0, featureSubsetStrategy="all", seed=settings.seed).fit(data)
+            counts = curves.score_counts(scores_by_round(model, checked), keys=["round"])
+            found = curves.average_precision(curves.cumulative(counts, keys=["round"]), keys=["round"])
+            # One row per round.
+            precisions = [r["average_precision"] for r in found.orderBy("round").collect()]
+            best, ended = best_round(precisions, settings.gbt_patience)
+            if ended or rounds == settings.gbt_max_iter:
+                return first_trees(model, best)
+            rounds = min(2 * rounds, settings.gbt_max_iter)
     finally:
         data.unpersist()
 

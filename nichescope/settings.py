@@ -82,6 +82,10 @@ class Settings:
     test_year: int = 2022
     min_split_rows: int = 10
     gbt_max_iter: int = 700
+    # Rounds without better validation precision after which boosting stops, and
+    # the rounds of the first fit.
+    gbt_patience: int = 50
+    gbt_first_rounds: int = 150
     gbt_step_size: float = 0.05
     gbt_max_depth: int = 5
     gbt_min_instances: int = 100

@@ -60,6 +60,27 @@ def test_boosted_trees_repeat_exactly(spark, sf_mid, fitted):
     assert a == b
 
 
+def test_boosting_stops_after_the_best_round():
+    assert models.best_round([0.2, 0.5, 0.4, 0.5, 0.3, 0.9], patience=3) == (2, True)
+    assert models.best_round([0.2, 0.5, 0.4, 0.6, 0.3, 0.9], patience=3) == (6, False)
+    assert models.best_round([0.4], patience=3) == (1, False)
+
+
+def test_scores_by_round_end_at_the_scores_of_the_model(fitted):
+    model, labelled = fitted
+    valid = models.tree_inputs(labelled.where(F.col("split") == "valid"), model.prep)
+    rounds = models.scores_by_round(model.gbt, valid.select("settled", "features"))
+    last = [r["score"] for r in rounds.where(F.col("round") == model.gbt.getNumTrees).collect()]
+    whole = [r["pred_prob"] for r in models.probability(model.gbt, valid).collect()]
+    assert sorted(last) == pytest.approx(sorted(whole))
+
+
+def test_boosted_trees_rank_test_launches(fitted):
+    model, labelled = fitted
+    scored = models.test_predictions(model, labelled).select(F.col("settled").alias("label"), F.col("pred_prob").alias("score"))
+    assert models.roc_auc(scored).first()["roc_auc"] > 0.8
+
+
 def test_bundle_round_trip(spark, sf_mid, fitted):
     rows = models.model_roundtrip_table(spark, sf_mid).collect()
     assert rows
