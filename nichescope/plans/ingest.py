@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,6 +23,7 @@ from nichescope.functions.columns import (
     in_period_raw,
 )
 from nichescope.settings import DEFAULT, Settings
+from nichescope.sources.files import write_text
 
 SLIM_COLUMNS = ["parent_asin", "asin", "timestamp_ms", "date", "rating", "verified_purchase", "user_id"]
 FULL_COLUMNS = SLIM_COLUMNS + ["review_title", "text", "helpful_vote"]
@@ -88,21 +91,26 @@ def full_reviews(raw: DataFrame, universe: DataFrame, settings: Settings = DEFAU
         *full_projection(settings, ts_col))
 
 
+def record_run(spark: SparkSession, out_path: str, stats: dict) -> dict:
+    """Keep the statistics of a run as JSON beside its output."""
+    write_text(spark, f"{out_path}_stats.json", json.dumps(stats, sort_keys=True))
+    return stats
+
+
 def run_product_ingest(products: DataFrame, out_path: str, settings: Settings = DEFAULT) -> dict:
-    """Write the flat product table and return its run statistics (rows
-    read and written, share with a parsed price).  Counts come from the
-    written Parquet files: the row count from their footers, the price
-    count from one column."""
+    """Write the flat product table and record its run statistics: rows read,
+    counted from the input, rows written and the share of them with a parsed
+    price, counted from the written files."""
     flat = ingest_products(products, settings)
     flat.write.mode("overwrite").parquet(out_path)
     written = products.sparkSession.read.parquet(out_path)
     row = written.agg(F.count(F.lit(1)).alias("rows"), F.count(F.col("price")).alias("with_price")).first()
     rows = int(row["rows"])
-    return {
-        "rows_read": rows,
+    return record_run(products.sparkSession, out_path, {
+        "rows_read": products.count(),
         "rows_written": rows,
         "price_parse_rate": (int(row["with_price"]) / rows) if rows else None,
-    }
+    })
 
 
 def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_path: str,
@@ -110,28 +118,27 @@ def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_
     """One pass over raw reviews writing both outputs.
 
     The period-filtered rows are read once and kept (memory, spilling to
-    disk) while the slim table and then the full-text table are written; a
-    lost block is recomputed from the scan.  Returns rows scanned, kept slim
-    and kept full, counted from the input and the written Parquet footers.
+    disk), with texts of target products only, while the slim table and then
+    the full-text table are written; a lost block is recomputed from the scan.
+    Records rows scanned, kept slim and kept full, counted from the input and
+    the written Parquet footers.
     """
+    targets = universe.select("parent_asin").dropDuplicates().withColumn("_target", F.lit(True))
     rows = (
-        raw.where(in_period_raw(F.col(ts_col), settings.period_start, settings.period_end, settings.micros_above))
-        .withColumn("_day", epoch_to_date(F.col(ts_col), settings.micros_above))
-        .where(F.col("_day").between(F.lit(settings.period_start).cast("date"),
-                                     F.lit(settings.period_end).cast("date")))
-        .select(*full_projection(settings, ts_col))
+        period_rows(raw, settings, ts_col).join(targets, "parent_asin", "left")
+        .select(*full_projection(settings, ts_col), "_target")
+        .withColumns({c: F.when(F.col("_target"), F.col(c)) for c in ("review_title", "text")})
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         rows.select(*SLIM_COLUMNS).write.mode("overwrite").parquet(slim_path)
-        full = rows.join(universe.select("parent_asin"), "parent_asin", "left_semi").select(*FULL_COLUMNS)
-        full.write.mode("overwrite").parquet(full_path)
+        rows.where("_target").select(*FULL_COLUMNS).write.mode("overwrite").parquet(full_path)
         spark = raw.sparkSession
-        return {
+        return record_run(spark, slim_path, {
             "rows_scanned": raw.count(),
             "rows_kept_slim": spark.read.parquet(slim_path).count(),
             "rows_kept_full": spark.read.parquet(full_path).count(),
-        }
+        })
     finally:
         rows.unpersist()
 

@@ -23,7 +23,6 @@ from nichescope.sources.tables import (
     REVIEW_EVENTS,
     TARGET_RULES,
     read_table,
-    read_union_by_name,
 )
 
 
@@ -203,7 +202,7 @@ def run_review_ingest(spark: SparkSession, data_dir: str, settings: Settings = D
     """One pass over the reviews writing slim and full-text outputs; returns
     the slim output as written."""
     slim_path, _, _ = _run_reviews(spark, data_dir, settings)
-    return read_union_by_name(spark, [slim_path])
+    return spark.read.parquet(slim_path)
 
 
 def run_review_full_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -15,7 +15,7 @@ generation and parallelises over the lines of all files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # Review fields of a feed line and the column type each is read as.
 REVIEW_FIELDS: list[tuple[str, str]] = [
@@ -30,6 +30,18 @@ REVIEW_FIELDS: list[tuple[str, str]] = [
     ("user_id", "string"),
 ]
 
+# The same for a product record.
+PRODUCT_FIELDS: list[tuple[str, str]] = [
+    ("parent_asin", "string"),
+    ("title", "string"),
+    ("main_category", "string"),
+    ("categories", "array<string>"),
+    ("price", "string"),
+    ("average_rating", "double"),
+    ("rating_number", "bigint"),
+    ("store", "string"),
+]
+
 LINE_KEY = ["file_name", "line_no"]
 
 
@@ -80,6 +92,15 @@ def scan_feed(lines: DataFrame) -> DataFrame:
             .select(*LINE_KEY, *[field(F.col("_v"), n, t).alias(n) for n, t in REVIEW_FIELDS], *extra))
 
 
+def read_json_lines(spark: SparkSession, path: str, fields: list[tuple[str, str]] = REVIEW_FIELDS) -> DataFrame:
+    """The records of the JSON-lines files at ``path``, with the rules above,
+    as the raw table that the batch ingests take."""
+    lines = spark.read.text(path)
+    allow_repeated_keys(lines)
+    parsed = lines.select(parsed_object("value").alias("_v")).where(F.col("_v").isNotNull())
+    return parsed.select(*[field(F.col("_v"), n, t).alias(n) for n, t in fields])
+
+
 def line_count_columns() -> list[Column]:
     """Aggregates over feed lines: lines scanned, blank, malformed
     (non-blank, not a JSON object) and parsed."""

@@ -6,7 +6,12 @@ declare the scan; Catalyst prunes columns and pushes filters into it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nichescope.sources.files import list_names, path_exists
 
 PRODUCT_META = "product_meta"
 REVIEW_EVENTS = "review_events"
@@ -20,16 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_union_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read several Parquet outputs and stack them by column name.
+def read_runs(spark: SparkSession, folder: str, table: str, sample: bool = False) -> DataFrame:
+    """The outputs of all ingest runs below ``folder`` as one table, with the
+    run's name in ``source_run``.
 
-    Columns missing from some outputs come back as NULL.  An empty path list
-    is an error, as is a path that matches nothing.
+    A run writes ``<folder>/<run>/<table>``, a sample run ``<table>_sample``
+    there; only the kind asked for is read.  Columns are matched by name, and
+    one that a run lacks is NULL in its rows.  Unfinished outputs are left out;
+    no output at all is an error.
     """
-    if not paths:
-        raise ValueError("no input paths given")
-    frames = [spark.read.parquet(p) for p in paths]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    name = f"{table}_sample" if sample else table
+    runs = [run for run in sorted(list_names(spark, folder)) if path_exists(spark, f"{folder}/{run}/{name}/_SUCCESS")]
+    if not runs:
+        raise ValueError(f"no run below {folder} has written {name}")
+    frames = [spark.read.parquet(f"{folder}/{run}/{name}").withColumn("source_run", F.lit(run)) for run in runs]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
