@@ -29,20 +29,61 @@ def _has_word(line: Column) -> Column:
     return F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0
 
 
+def _with_cut(pages: DataFrame, lines: DataFrame, job: str) -> DataFrame:
+    """``pages`` (with a column site) plus ``cut``, the array of its site's
+    ``lines``; null if there are none.
+
+    The lines of a site that exceed the share number at most its lines per page
+    divided by the share, however many pages it has, so they travel as one
+    array a site.
+    """
+    cut = settle(lines.groupBy("site").agg(F.collect_list("line").alias("cut")).withColumnRenamed("site", "of_site"), job)
+    size = cut.agg(F.sum(F.length(F.array_join("cut", "\n")))).first()[0] or 0
+    return pages.join(F.broadcast(cut) if size <= BROADCAST_CHARS else cut,
+                      F.col("site").eqNullSafe(F.col("of_site")), "left").drop("of_site")
+
+
+def _common_lines(pages: DataFrame, totals: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """site, line, pages and share of those lines in ``pages`` (site and
+    ``lines``, an array) that exceed the share of ``totals`` (of_site and
+    site_pages)."""
+    held = (pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+            .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages))
+    return (held.join(totals, F.col("site").eqNullSafe(F.col("of_site")))
+            .where(F.col("pages") > max_share * F.col("site_pages"))
+            .select("site", "line", "pages", (F.col("pages") / F.col("site_pages")).alias("share")))
+
+
 def boilerplate_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source",
                       max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """site, line, pages and share of every line to drop.
 
-    A page counts once for a line that it repeats.  Blank lines are never
-    boilerplate.  Rows without a site form a site of their own.
+    Pages with the same text count as one, and a page counts once for a line
+    that it repeats.  Blank lines are never boilerplate.  Rows without a site
+    form a site of their own.
+
+    Near copies of a page share its content as other pages share a menu.  But a
+    menu also stands on pages that are mostly text of their own, so a line must
+    exceed the share among those pages too.
     """
     pages = docs.select(F.col(f"`{site_col}`").alias("site"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
-    held = (pages.select("site", F.explode(F.array_distinct(F.filter(_lines(F.col("text")), _has_word))).alias("line"))
-            .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages))
-    return (held.join(totals.withColumnRenamed("site", "of_site"), F.col("site").eqNullSafe(F.col("of_site")))
-            .where(F.col("pages") > max_share * F.col("site_pages"))
-            .select("site", "line", "pages", (F.col("pages") / F.col("site_pages")).alias("share")))
+    key, lines = F.xxhash64("text").alias("key"), _lines(F.col("text"))
+    totals = settle(pages.select("site", key).distinct().groupBy(F.col("site").alias("of_site"))
+                    .agg(F.count(F.lit(1)).alias("site_pages")), "site_pages")
+    size = lambda lines: F.length(F.array_join(lines, ""))
+    in_cut = lambda lines: F.filter(lines, lambda x: F.array_contains(F.col("cut"), x))
+    # With all copies counted no line is missing, and few enough are left to compare their pages.
+    often = _common_lines(pages.select("site", F.filter(lines, _has_word).alias("lines")), totals, max_share, min_pages)
+    marked = settle(_with_cut(pages, often, "frequent_lines").select("site", key, size(lines).alias("size"), in_cut(lines).alias("lines"))
+                    .where(F.size("lines") > 0).distinct(), "marked_pages")
+    shared = _common_lines(marked, totals, max_share, min_pages)
+    marked = settle(_with_cut(marked, shared, "shared_lines").where("cut is not null")
+                    .select("site", "size", in_cut(F.col("lines")).alias("lines")), "shared_pages")
+    mostly_shared = 2 * size(F.col("lines")) > F.col("size")
+    copies = marked.where(mostly_shared).groupBy(F.col("site").alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    own = totals.join(copies, F.col("of_site").eqNullSafe(F.col("s")), "left").select(
+        "of_site", (F.col("site_pages") - F.coalesce("n", F.lit(0))).alias("site_pages"))
+    return _common_lines(marked.where(~mostly_shared), own, max_share, min_pages)
 
 
 def drop_boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "source",
@@ -50,18 +91,11 @@ def drop_boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "s
     """``row`` (all columns of a page), ``text`` without its site's boilerplate
     lines and ``n_dropped``, the number of lines cut, for every row of ``docs``.
 
-    Pages left without text stay; a null text stays null.  The lines of a site
-    that exceed the share number at most its lines per page divided by the
-    share, however many pages it has, so they travel as one array a site.
+    Pages left without text stay; a null text stays null.
     """
-    cut = settle(boilerplate_lines(docs, text_col, site_col, max_share, min_pages)
-                 .groupBy("site").agg(F.collect_list("line").alias("cut"))
-                 .withColumnRenamed("site", "of_site"), "boilerplate_lines")
-    size = cut.agg(F.sum(F.length(F.array_join("cut", "\n")))).first()[0] or 0
     pages = docs.select(whole_row(docs), F.col(f"`{text_col}`").cast("string").alias("text"),
                         F.col(f"`{site_col}`").alias("site"))
-    joined = pages.join(F.broadcast(cut) if size <= BROADCAST_CHARS else cut,
-                        F.col("site").eqNullSafe(F.col("of_site")), "left")
+    joined = _with_cut(pages, boilerplate_lines(docs, text_col, site_col, max_share, min_pages), "boilerplate_lines")
     kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(F.col("cut"), x))
     touched = F.col("cut").isNotNull() & F.col("text").isNotNull()
     return joined.select(
