@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nichescope.llm import tokens
@@ -137,14 +137,19 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
         cut, "id long, text_key long, piece int, start long, length long, ids binary")
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of every document with its place and the checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_dir).select(
-        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-        F.xxhash64("id", "piece", "text_key").alias("order"))
+def _placed(pieces: DataFrame, content: Column) -> DataFrame:
+    """Token pieces with ``content`` in place of their ids, and their places."""
+    pieces = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", content,
+                           F.xxhash64("id", "piece", "text_key").alias("order"))
     return pack(settle(pieces, "token_pieces")).drop("order")
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document with its token ids and its place."""
+    return _placed(token_pieces(docs, tokenizer_dir), F.col("ids"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return packed_pieces(read_documents(spark, data_dir))
+    """All documents packed into sequences of at most 2048 tokens: the places
+    and the checksum of each piece's ids."""
+    return _placed(token_pieces(read_documents(spark, data_dir)), F.crc32("ids").alias("ids_crc32"))

@@ -54,8 +54,8 @@ def test_documents_packed_whole(odd_docs, repeated_docs):
             ids = [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 0]
             for k in range(0, len(ids), 2048):
                 part = np.array(ids[k : k + 2048], "<u4")
-                want[(r["doc_id"], k // 2048, k, len(part), zlib.crc32(part.tobytes()))] += 1
-        assert Counter((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows) == want
+                want[(r["doc_id"], k // 2048, k, len(part), part.tobytes())] += 1
+        assert Counter((r["doc_id"], r["piece"], r["start"], r["length"], bytes(r["ids"])) for r in rows) == want
         bins = defaultdict(list)
         for r in rows:
             bins[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -65,6 +65,14 @@ def test_documents_packed_whole(odd_docs, repeated_docs):
             assert sum(x for _, x in pieces) <= 2048
 
 
+def test_checksums_are_those_of_the_ids(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    places = ["doc_id", "piece", "start", "length", "sequence_id", "offset"]
+    want = {tuple(r[c] for c in places): zlib.crc32(r["ids"]) for r in packing.packed_pieces(odd_docs).collect()}
+    rows = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert {tuple(r[c] for c in places): r["ids_crc32"] for r in rows} == want and len(rows) == len(want)
+
+
 def test_no_documents(no_docs):
     assert packing.packed_pieces(no_docs).count() == 0
 
