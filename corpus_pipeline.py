@@ -23,8 +23,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_dup.first_of_each_group(docs)
+    """Keep one document of each group that shares 80 % of its word sequences."""
+    return near_dup.first_of_each_group(docs, min_percent=80)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ similarity of the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +26,8 @@ from nichescope.llm.stages import keyed, read_documents, settle
 SHINGLE_WORDS = 5
 #: Documents are linked from this Jaccard similarity on, in percent.
 MIN_PERCENT = 85
-#: 24 bands of 6 coordinates: a pair at the threshold shares no band once in
-#: 80 000 times, a pair of similarity 0.3 shares one in 60 times.
-BANDS, ROWS = 24, 6
+#: Coordinates of a band, and how often a pair at the threshold may share no band.
+ROWS, MISSED = 6, 1.2e-5
 #: A candidate whose signature puts it below this similarity to the first
 #: document of its band does not join that document's family.
 FAMILY_SIMILARITY = 0.5
@@ -74,7 +74,12 @@ def circulant_minhash(shingles: np.ndarray, starts: np.ndarray, coordinates: int
     return np.stack([np.minimum.reduceat(second_place(spread - np.uint32(k)), starts) for k in range(coordinates)], axis=1)
 
 
-def _signatures(batches):
+def bands_for(min_percent: int) -> int:
+    """Bands by which a pair at the threshold is found: 24 for 85 %, 38 for 80 %."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min_percent / 100) ** ROWS)))
+
+
+def _signatures(batches, n_bands: int):
     for batch in textcols.slices(batches, "text", 1 << 20):
         sets = list(shingle_sets(batch))
         sizes = np.array([len(s) for s in sets])
@@ -83,8 +88,8 @@ def _signatures(batches):
         if len(filled):
             joined = np.concatenate([sets[i] for i in filled])
             starts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]])
-            minima = circulant_minhash(joined, starts, BANDS * ROWS)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS))
+            minima = circulant_minhash(joined, starts, n_bands * ROWS)
+            keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), (len(filled), n_bands))
             for r in range(ROWS):
                 keys = textcols.mix(keys * np.uint64(textcols.WINDOW_BASE) + minima[:, r::ROWS])
             low = minima.astype(np.uint8)
@@ -147,18 +152,20 @@ def link_sets(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> np.ndar
         root[np.isin(root, linked)] = linked[0]
 
 
-def _links(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+def _links(table: pa.Table, min_percent: int) -> pa.Table:
     """Within one block of a family, link each document to the first one of its
     component."""
     sets = [s for batch in table.to_batches() if batch.num_rows for s in shingle_sets(batch)]
     ids = table.column("id").to_numpy()
     order = np.argsort(ids, kind="stable")
-    root = link_sets([sets[i] for i in order])
+    root = link_sets([sets[i] for i in order], min_percent)
     return pa.table({"u": ids[order], "v": ids[order][root]})
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, text_key, n_shingles and component of every row of ``docs``.
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    min_percent: int = MIN_PERCENT) -> DataFrame:
+    """id, text_key, n_shingles and component of every row of ``docs``, linking
+    documents of at least ``min_percent`` similarity.
 
     The component is the smallest id that a chain of links reaches, the
     document's own id included.  Documents with equal sets are linked.  Texts
@@ -166,7 +173,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component and link nothing; rows that share an id count as one document.
     """
     rows = keyed(docs, id_col, text_col)
-    signed = settle(rows.mapInArrow(_signatures, SIGNATURES), "minhash")
+    n_bands = bands_for(min_percent)
+    signed = settle(rows.mapInArrow(lambda batches: _signatures(batches, n_bands), SIGNATURES), "minhash")
     # One document stands for all that have its set.
     same = signed.where("id is not null and set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"))
     twins = signed.where("id is not null").join(same, "set_key").select("id", "first", "bands", "signature", "n_shingles")
@@ -181,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "id", "root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "own").select(
         "id", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     texts = rows.select("id", "text").join(dealt, "id")
-    links = texts.groupBy("root", "i", "j").applyInArrow(_links, "u long, v long")
+    links = texts.groupBy("root", "i", "j").applyInArrow(lambda table: _links(table, min_percent), "u long, v long")
     # A family compared in one piece comes back with its final components.
     found = components(links) if split else links.toDF("id", "root")
     # Rows that share an id, and documents that share a set, join components.
@@ -191,10 +199,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("id", "text_key", "n_shingles", F.coalesce("component", "id").alias("component")))
 
 
-def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row for each group of near duplicates, that of the smallest id, with
     the columns of ``docs``."""
-    keep = near_duplicates(docs, id_col, text_col).where("component <=> id").select(
+    keep = near_duplicates(docs, id_col, text_col, min_percent).where("component <=> id").select(
         F.col("id").alias("kept_id")).distinct()
     return docs.join(keep, docs[id_col].eqNullSafe(keep["kept_id"]), "left_semi")
 

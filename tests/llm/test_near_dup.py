@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from nichescope.llm import near_dup
 from nichescope.llm.components import components
 from tests.llm.conftest import WORDS, prose
@@ -14,7 +15,7 @@ from tests.llm.conftest import WORDS, prose
 _LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
 
 
-def plain_components(rows):
+def plain_components(rows, min_percent=85):
     sets = {}
     for key, text in rows:
         w = WORDS.findall((text or "").translate(_LOWER))
@@ -23,7 +24,7 @@ def plain_components(rows):
     keys = sorted(sets)
     for i, a in enumerate(keys):
         for b in keys[i + 1 :]:
-            if sets[a] and sets[b] and root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if r == high else r for k, r in root.items()}
     return {k: (len(sets[k]), root[k]) for k in keys}
@@ -53,6 +54,19 @@ def test_chained_copies_in_blocks(spark, monkeypatch):
     assert found(docs) == want
 
 
+def test_lower_threshold(spark):
+    """Pairs of a similarity between 0.80 and 0.85."""
+    rng, texts = random.Random(6), []
+    for _ in range(30):
+        words = prose(rng, 200).split(" ")
+        texts += [" ".join(words), " ".join("edit" if i in (20, 70, 120, 170) else w for i, w in enumerate(words))]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = plain_components(rows, 80)
+    assert {c for _, c in want.values()} == set(range(0, 60, 2)) and found(docs) == plain_components(rows) != want
+    assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == set(range(0, 60, 2))
+
+
 def test_one_row_of_each_group_stays(odd_docs, no_docs, repeated_docs):
     want = plain_components([(r["doc_id"], r["text"]) for r in odd_docs.collect()])
     kept = near_dup.first_of_each_group(odd_docs)
