@@ -11,7 +11,7 @@ similarity of the full shingle sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,11 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 #: Coordinates of a band, and how often a pair at the threshold may share no band.
 ROWS, MISSED = 6, 1.2e-5
-#: A candidate whose signature puts it below this similarity to the first
-#: document of its band does not join that document's family.
+#: Candidates whose signatures put them below this similarity do not join one
+#: family by that.
 FAMILY_SIMILARITY = 0.5
+#: Five standard deviations of the similarity that signatures show.
+SIGNATURE_ERROR = 0.15
 #: Shingles of a family that one task compares; larger families are compared
 #: block against block.
 BLOCK_SHINGLES = 4_000_000
@@ -102,54 +104,92 @@ def _signatures(batches, n_bands: int):
             ["id", "text_key", "n_shingles", "set_key", "bands", "signature"])
 
 
-def _similar(batches):
-    """Keep pairs whose signatures point to enough similarity.  Only the low
-    byte of each coordinate is kept: one in 256 agrees by chance."""
+def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The similarity that signatures show, row by row.  Only the low byte of
+    each coordinate is kept: one in 256 agrees by chance."""
+    return ((a == b).mean(axis=1) - 1 / 256) / (255 / 256)
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _rated(batches):
+    """Pairs with the similarity that their signatures show."""
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                    for c in ("signature_u", "signature_v"))
-            agree = ((a == b).mean(axis=1) - 1 / 256) / (255 / 256)
-            yield batch.select(["u", "v"]).filter(pa.array(agree >= FAMILY_SIMILARITY))
+            shown = agreement(_matrix(batch.column("signature_u")), _matrix(batch.column("signature_v")))
+            yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v"), pa.array(shown)], ["u", "v", "shown"])
+
+
+def _link_signatures(table: pa.Table) -> pa.Table:
+    """Within one band, link each document to the first one of its family."""
+    ids, signatures = table.column("id").to_numpy(), _matrix(table.column("signature"))
+    root = link_all(len(ids), lambda x: agreement(signatures, signatures[x]) >= FAMILY_SIMILARITY)
+    return pa.table({"u": ids, "v": ids[root]})
+
 
+def _families(distinct: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """id and root of every document with a similar candidate.
 
-def _families(distinct: DataFrame) -> DataFrame:
-    """id and root of every document with a similar candidate."""
+    Each document of a band is compared with the first one.  Where that turns
+    some away, they are compared with each other and with all that are not so
+    close to the first one that their near copies must have joined it too.
+    """
     rows = distinct.select("id", F.explode("bands").alias("band"))
     crowded = rows.groupBy("band").agg(F.min("id").alias("v"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = rows.join(crowded, "band").where("id <> v").select(F.col("id").alias("u"), "v").distinct()
+    led = rows.join(crowded, "band").where("id <> v").select(F.col("id").alias("u"), "v", "band", "n")
     signed = distinct.select("id", "signature")
-    pairs = (pairs.join(signed.toDF("u", "signature_u"), "u").join(signed.toDF("v", "signature_v"), "v")
+    pairs = (led.select("u", "v").distinct()
+             .join(signed.toDF("u", "signature_u"), "u").join(signed.toDF("v", "signature_v"), "v")
              .select("u", "v", "signature_u", "signature_v"))
-    return components(pairs.mapInArrow(_similar, "u long, v long"))
-
-
-def link_sets(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> np.ndarray:
-    """For each set the number of the first set of its component, linking sets
-    of at least ``min_percent`` similarity.
-
-    A set is compared with all others at once.  Any link between two components
-    has an end outside the largest one, so when every set outside it has been
-    compared, no link is missing.
+    rated = settle(pairs.mapInArrow(_rated, "u long, v long, shown double"), "minhash_pairs")
+    close = FAMILY_SIMILARITY + 1 - min_percent / 100 + SIGNATURE_ERROR
+    loose = settle(led.where("n > 2").join(rated.where(F.col("shown") < close), ["u", "v"])
+                   .select(F.col("u").alias("id"), "band", "shown"), "minhash_loose")
+    unsettled = (loose.groupBy("band").agg(F.min("shown").alias("least"), F.count(F.lit(1)).alias("n"))
+                 .where((F.col("least") < FAMILY_SIMILARITY) & (F.col("n") > 1)).select("band"))
+    more = (loose.join(unsettled, "band").join(signed, "id").select("band", "id", "signature")
+            .groupBy("band").applyInArrow(_link_signatures, "u long, v long"))
+    return components(rated.where(F.col("shown") >= FAMILY_SIMILARITY).select("u", "v").union(more))
+
+
+def link_all(n: int, similar: Callable[[int], np.ndarray]) -> np.ndarray:
+    """For each of ``n`` items the number of the first item of its component;
+    ``similar`` compares one item with all.
+
+    Any link between two components has an end outside the largest one, so when
+    every item outside it has been compared, no link is missing.
     """
-    sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    values, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    root, todo, present = np.arange(len(sets)), np.ones(len(sets), bool), np.zeros(len(values), np.int32)
+    root, todo = np.arange(n), np.ones(n, bool)
     while True:
         largest = np.bincount(root).argmax()
         rest = np.flatnonzero(todo & (root != largest))
         if not len(rest):
             return root
-        # A set from the largest component first while most are still alone.
+        # An item from the largest component first while most are still alone.
         x = largest if todo[largest] else rest[0]
         todo[x] = False
+        linked = np.unique(root[similar(x)])
+        root[np.isin(root, linked)] = linked[0]
+
+
+def link_sets(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> np.ndarray:
+    """For each set the number of the first set of its component, linking sets
+    of at least ``min_percent`` similarity."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    values, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    present = np.zeros(len(values), np.int32)
+
+    def similar(x: int) -> np.ndarray:
         own = ids[starts[x] : starts[x] + sizes[x]]
         present[own] = 1
         common = np.add.reduceat(present[ids], starts)
         present[own] = 0
-        linked = np.unique(root[100 * common >= min_percent * (sizes[x] + sizes - common)])
-        root[np.isin(root, linked)] = linked[0]
+        return 100 * common >= min_percent * (sizes[x] + sizes - common)
+
+    return link_all(len(sets), similar)
 
 
 def _links(table: pa.Table, min_percent: int) -> pa.Table:
@@ -179,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = signed.where("id is not null and set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"))
     twins = signed.where("id is not null").join(same, "set_key").select("id", "first", "bands", "signature", "n_shingles")
     distinct = settle(twins.where("id = first").dropDuplicates(["id", "bands"]), "minhash_distinct")
-    family = _families(distinct)
+    family = _families(distinct, min_percent)
     weight = (family.join(distinct.groupBy("id").agg(F.sum("n_shingles").alias("n")), "id")
               .groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")))
     members = settle(family.join(weight, "root"), "minhash_family")

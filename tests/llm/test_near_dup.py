@@ -76,6 +76,24 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs, repeated_docs):
     assert near_dup.near_duplicates(repeated_docs).count() == repeated_docs.count()
 
 
+def test_near_copies_unlike_the_first_document_of_their_band(spark):
+    """2 and 3 agree in 90 % but not with 1; 12 agrees with 11, which is just
+    similar enough to 10; 4 and 20 are like no other."""
+    rng = np.random.default_rng(2)
+
+    def like(other, share):
+        return np.where(np.arange(200) < 200 * share, other, other + 1 + rng.integers(0, 254, 200, dtype=np.uint8))
+
+    one, ten = rng.integers(0, 256, (2, 200), dtype=np.uint8)
+    two, eleven = like(one, 0.4), like(ten, 0.55)
+    three, twelve = np.append(two[:180], two[180:] + 1), eleven.copy()
+    twelve[80:110] += 1
+    rows = [(1, 7, one), (2, 7, two), (3, 7, three), (4, 7, like(one, 0)), (10, 8, ten), (11, 8, eleven), (12, 8, twelve), (20, 8, like(ten, 0))]
+    docs = spark.createDataFrame([(i, [b], bytearray(s.astype(np.uint8).tobytes())) for i, b, s in rows],
+                                 "id long, bands array<long>, signature binary")
+    assert {r["id"]: r["root"] for r in near_dup._families(docs).where("id <> root").collect()} == {3: 2, 11: 10, 12: 10}
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2**63, 2000, dtype=np.uint64)
