@@ -119,11 +119,11 @@ def calibration(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     right-closed, lowest edge in the first bin) with mean score, actual rate
     and size."""
     levels = [i / settings.calibration_bins for i in range(settings.calibration_bins + 1)]
-    edges = scored.select(F.array_sort(F.array_distinct(F.percentile("score", levels))).alias("e")).scalar()
-    # Bin number = edges strictly below the score (at least 1); at most
-    # ``calibration_bins + 1`` edges, missing ones count as not below.
-    below = [F.coalesce((F.try_element_at(edges, F.lit(i)) < F.col("score")).cast("int"), F.lit(0))
-             for i in range(1, len(levels) + 1)]
+    # At most ``calibration_bins + 1`` numbers, read first: model scores can't
+    # stand in a subquery of the grouping.
+    edges = sorted(set(scored.select(F.percentile("score", levels)).first()[0] or []))
+    # Bin number = edges strictly below the score (at least 1).
+    below = [(F.lit(edge) < F.col("score")).cast("int") for edge in edges]
     bin_no = F.greatest(sum(below, F.lit(0)), F.lit(1)).cast("int")
     return (scored.groupBy(bin_no.alias("bin"))
             .agg(F.avg("score").alias("mean_score"), F.avg(F.col("label").cast("double")).alias("actual_rate"),

@@ -64,9 +64,16 @@ def niche_indicators(panel: DataFrame, dim: DataFrame, settings: Settings = DEFA
     )
 
 
-def _kept(indicators: DataFrame, settings: Settings) -> Column:
-    return ((F.col("n_months") >= settings.min_months)
-            & (F.coalesce(F.col("avg_active_recent"), F.lit(0.0)) >= settings.min_active_products))
+def _reaches(min_months: int, min_active: float) -> Column:
+    return (F.col("n_months") >= min_months) & (F.coalesce(F.col("avg_active_recent"), F.lit(0.0)) >= min_active)
+
+
+def without_thin_niches(indicators: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The niches with enough months and active products.  Where no niche has
+    them, as on a small sample, one month and one active product are enough."""
+    passes = _reaches(settings.min_months, settings.min_active_products)
+    return (indicators.withColumn("_any", F.coalesce(F.max(passes).over(all_niches()), F.lit(False)))
+            .where(F.when(F.col("_any"), passes).otherwise(_reaches(1, 1.0))).drop("_any"))
 
 
 def thin_niche_counts(indicators: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -74,7 +81,7 @@ def thin_niche_counts(indicators: DataFrame, settings: Settings = DEFAULT) -> Da
     active = F.coalesce(F.col("avg_active_recent"), F.lit(0.0))
     return indicators.agg(
         F.count(F.lit(1)).alias("n_niches"),
-        F.count(F.when(_kept(indicators, settings), 1)).alias("n_kept"),
+        F.count(F.when(_reaches(settings.min_months, settings.min_active_products), 1)).alias("n_kept"),
         F.count(F.when(F.col("n_months") < settings.min_months, 1)).alias("n_short"),
         F.count(F.when((F.col("n_months") >= settings.min_months) & (active < settings.min_active_products), 1))
         .alias("n_small"),
@@ -89,13 +96,13 @@ SCORE_COLUMNS = ["niche", "rank", "opportunity_score", "demand_growth", "market_
 def niche_score(indicators: DataFrame, settings: Settings = DEFAULT, strict: bool = True) -> DataFrame:
     """Score and rank niches by entry opportunity.
 
-    Thin niches are dropped; no niche left is an error (with ``strict``;
-    otherwise the result is empty).  The four metrics are
+    Thin niches are dropped (see ``without_thin_niches``); no niche left is an
+    error (with ``strict``; otherwise the result is empty).  The four metrics are
     median-imputed over kept niches, z-scored with the population deviation
     and combined with ``settings.weights``; rank 1 is the best score, niche
     name ascending on ties.
     """
-    kept = indicators.where(_kept(indicators, settings))
+    kept = without_thin_niches(indicators, settings)
     if strict and kept.isEmpty():
         raise ValueError("no niche passes the thin-niche filter")
     intensity = F.try_divide(F.col("new_products_recent").cast("double"),

@@ -5,13 +5,15 @@ from nichescope.plans.profile_sql import NICHE_INDICATOR_CTES
 from nichescope.plans.warehouse_sql import over_warehouse
 
 NICHE_SCORE_CTES = NICHE_INDICATOR_CTES + r"""
-, score_metrics AS (
+, big_niches AS (SELECT niche FROM niche_indicators WHERE n_months >= 6 AND avg_active_recent >= 20),
+score_metrics AS (
   SELECT niche, contains_target, hexagon_products,
          CASE WHEN prior_reviews > 0 THEN recent_reviews / CAST(prior_reviews AS DOUBLE) - 1 END AS demand_growth,
          1 - avg_top5_share AS market_openness,
          low_rating_share AS quality_gap,
          CASE WHEN avg_active_recent <> 0 THEN new_products_recent / avg_active_recent END AS new_entry_intensity
-  FROM niche_indicators WHERE n_months >= 6 AND coalesce(avg_active_recent, 0) >= 20
+  FROM niche_indicators
+  WHERE CASE WHEN EXISTS (FROM big_niches) THEN niche IN (FROM big_niches) ELSE avg_active_recent >= 1 END
 ),
 score_filled AS (
   SELECT *, CASE WHEN new_entry_intensity IS NOT NULL THEN 1 - least(new_entry_intensity, 1.0) END AS uncrowded

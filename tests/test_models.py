@@ -81,6 +81,13 @@ def test_boosted_trees_rank_test_launches(fitted):
     assert models.roc_auc(scored).first()["roc_auc"] > 0.8
 
 
+def test_reliability_of_fitted_scores(spark, sf_mid, fitted):
+    model, labelled = fitted
+    rows = models.model_reliability_table(spark, sf_mid).collect()
+    n = labelled.where(F.col("split") == "test").count()
+    assert {part: sum(r["n"] for r in rows if r["breakdown"] == part) for part in ("score", "tier")} == {"score": n, "tier": n}
+
+
 def test_bundle_round_trip(spark, sf_mid, fitted):
     rows = models.model_roundtrip_table(spark, sf_mid).collect()
     assert rows
