@@ -30,11 +30,13 @@ ANCHORS = "a long, c long, row long, first int, last int, back int"
 class Windows:
     """Windows of ``length`` symbols with anchors of ``gram`` symbols.
     ``symbols`` turns bytes and bounds of texts into one number for each symbol
-    and the number of the first symbol of each text."""
+    and the number of the first symbol of each text.  A task looks at about
+    ``slice_bytes`` of text at a time."""
 
     symbols: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     length: int
     gram: int
+    slice_bytes: int = 2 << 20
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -91,7 +93,7 @@ def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def shared_anchors(rows: DataFrame, w: Windows) -> DataFrame:
     """Anchors that occur more than once."""
     def find(batches):
-        for batch in textcols.slices(batches, "text", 2 << 20):
+        for batch in textcols.slices(batches, "text", w.slice_bytes):
             a, c, doc, first, last, back = anchors(*w.symbols(*textcols.utf8(batch.column("text"))), w)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a), pa.array(c), batch.column("row").take(pa.array(doc)),

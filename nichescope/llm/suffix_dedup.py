@@ -4,15 +4,16 @@ Only spans around anchors that occur more than once (see ``repeats``) can hold
 such strings.  The suffixes that start at equal anchors are sorted, and so are
 the reversed texts before them.  The comparison that drives the merge sort
 finds how far two suffixes agree by binary search over prefix polynomial
-hashes, so it takes a logarithmic number of steps, and confirms that extent on
-the bytes themselves.  Two neighbours in both orders that agree far enough to
-both sides share a string of the wanted length.
+hashes, so it takes a logarithmic number of steps.  The final order and extents
+are confirmed on the bytes themselves.  Two neighbours in both orders that agree
+far enough to both sides share a string of the wanted length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cmp_to_key
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -24,64 +25,96 @@ from nichescope.llm.repeats import Windows, covered, numbered, ranked_anchors
 from nichescope.llm.stages import read_documents, settle
 from nichescope.llm.substring_dedup import window_hashes
 
-BYTE_STRINGS = Windows(lambda data, bounds: (textcols.byte_values(data), bounds), length=200, gram=100)
+BYTE_STRINGS = Windows(lambda data, bounds: (textcols.byte_values(data), bounds), length=200, gram=100, slice_bytes=1 << 20)
 #: Different spans around one anchor that one task sorts.  Where there are more,
 #: Spark counts their windows by two hashes instead.
 GROUP_SPANS = 4000
 
-_MASK = (1 << 64) - 1
+#: Spans that a task reads before it sorts the complete groups among them.
+READ_SPANS = 2000
 
 
 class Suffixes:
-    """Strings in one buffer that are compared by their common extensions."""
+    """Strings in one buffer that are compared by their common extensions, many
+    pairs at a time."""
 
     def __init__(self, strings: list[bytes]):
-        self.text = b"".join(strings)
-        self.size = [len(x) for x in strings]
-        self.start = (np.cumsum(self.size) - self.size).tolist()
-        prefix = textcols.PrefixHash(textcols.byte_values(np.frombuffer(self.text, np.uint8)), textcols.WORD_BASE)
-        self._sums, self._back = prefix.sums.tolist(), prefix.back.tolist()
-
-    def agreement(self, x: int, y: int) -> int:
-        """How many bytes strings x and y have in common from their start."""
-        sums, text, a, b = self._sums, self.text, self.start[x], self.start[y]
-        p, q, back_a, back_b = sums[a], sums[b], self._back[a], self._back[b]
-        low, high = 0, min(self.size[x], self.size[y])
-        n = high
-        while low < high:
-            if ((sums[a + n] - p) * back_a - (sums[b + n] - q) * back_b) & _MASK:
-                high = n - 1
-            else:
-                low = n
+        self.strings = strings
+        self.size = np.array([len(x) for x in strings], np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        self.text = np.frombuffer(b"".join(strings) + b"\0", np.uint8)
+        self.prefix = textcols.PrefixHash(textcols.byte_values(self.text), textcols.WINDOW_BASE)
+
+    def agreement(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How many bytes strings x and y have in common from their start, by
+        binary search over their hashes."""
+        a, b = self.start[x], self.start[y]
+        low, high = np.zeros(len(x), np.int64), np.minimum(self.size[x], self.size[y])
+        while (low < high).any():
             n = (low + high + 1) // 2
-        # A collision of hashes would make the extent too long.
-        while text[a : a + low] != text[b : b + low]:
-            low -= 1
+            same = self.prefix.spans(a, a + n) == self.prefix.spans(b, b + n)
+            low, high = np.where(same, n, low), np.where(same, high, n - 1)
         return low
 
-    def compare(self, x: int, y: int) -> int:
+    def compare(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Below, at or above 0 as string x sorts before, with or after y."""
         n = self.agreement(x, y)
-        if n == self.size[x] or n == self.size[y]:
-            return self.size[x] - self.size[y]
-        return self.text[self.start[x] + n] - self.text[self.start[y] + n]
+        after = self.text[self.start[x] + n].astype(np.int64) - self.text[self.start[y] + n]
+        return np.where((n == self.size[x]) | (n == self.size[y]), self.size[x] - self.size[y], after)
+
+    def _merge(self, order: np.ndarray, first: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
+        """Merge neighbouring sorted runs of ``width`` strings.  The place of a
+        string is its place in its own run plus the number of strings of the
+        other run that go before it."""
+        at = np.arange(len(order))
+        run = (at - first) // width
+        other = np.minimum(first + (run ^ 1) * width, end)
+        low, high = other.copy(), np.minimum(other + width, end)
+        while len(open_ := np.flatnonzero(low < high)):
+            middle = (low[open_] + high[open_]) // 2
+            # Of equal strings those of the left run go first.
+            before = self.compare(order[middle], order[open_]) < run[open_] % 2
+            low[open_] = np.where(before, middle + 1, low[open_])
+            high[open_] = np.where(before, high[open_], middle)
+        merged = np.empty_like(order)
+        merged[first + run // 2 * 2 * width + (at - first) % width + low - other] = order
+        return merged
 
     def order(self, groups: list[range]) -> tuple[np.ndarray, np.ndarray]:
         """The strings sorted within each group, and what each has in common
         with the one before it (-1 for the first of a group)."""
-        order, common = [], []
+        sizes = np.array([len(g) for g in groups])
+        first = np.repeat([g.start for g in groups], sizes)
+        end = np.repeat([g.stop for g in groups], sizes)
+        order, width = np.arange(len(first)), 1
+        while width < sizes.max():
+            order = self._merge(order, first, end, width)
+            width *= 2
+        common = np.full(len(order), -1)
+        inner = np.flatnonzero(np.arange(len(order)) > first)
+        common[inner] = self.agreement(order[inner - 1], order[inner])
+        return self._confirmed(order, common, groups)
+
+    def _confirmed(self, order: np.ndarray, common: np.ndarray, groups: list[range]) -> tuple[np.ndarray, np.ndarray]:
+        """Check the order and the extents on the bytes; where a collision of
+        hashes spoilt them, the group is sorted by its bytes."""
+        def right(i: int) -> bool:
+            n, x, y = int(common[i]), self.strings[order[i - 1]], self.strings[order[i]]
+            return n < 0 or (x[:n] == y[:n] and x[n : n + 1] <= y[n : n + 1] and (x[n : n + 1] != y[n : n + 1] or len(x) == len(y) == n))
+
         for group in groups:
-            own = sorted(group, key=cmp_to_key(self.compare))
-            order += own
-            common += [-1, *map(self.agreement, own, own[1:])]
-        return np.array(order), np.array(common)
+            if not all(map(right, group)):
+                own = sorted(group, key=self.strings.__getitem__)
+                order[group.start : group.stop] = own
+                common[group.start + 1 : group.stop] = [len(commonprefix([self.strings[x], self.strings[y]])) for x, y in pairwise(own)]
+        return order, common
 
 
 def shared_strings(spans: list[bytes], back: np.ndarray, last: np.ndarray, groups: list[range], length: int) -> Iterator[np.ndarray]:
     """For each span the numbers of its windows that another span of its group
     has too.  A span has windows 0 to ``last`` and its anchor at ``back``."""
-    after = Suffixes([x[b:] for x, b in zip(spans, back.tolist(), strict=True)])
-    ahead = Suffixes([x[:b][::-1] for x, b in zip(spans, back.tolist(), strict=True)])
-    (by_after, same_after), (by_ahead, same_ahead) = after.order(groups), ahead.order(groups)
+    by_after, same_after = Suffixes([x[b:] for x, b in zip(spans, back.tolist(), strict=True)]).order(groups)
+    by_ahead, same_ahead = Suffixes([x[:b][::-1] for x, b in zip(spans, back.tolist(), strict=True)]).order(groups)
     found = np.zeros((len(spans), int(last.max()) + 1), bool)
     kind_after, kind_ahead = np.zeros(len(spans), np.int64), np.zeros(len(spans), np.int64)
     for d in range(int(back.max()) + 1):
@@ -100,9 +133,7 @@ def _whole_groups(batches, column: str, least: int) -> Iterator[pa.Table]:
     """Rows sorted by ``column`` in tables of at least ``least`` rows that never
     part equal values."""
     kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(i, least) for b in batches for i in range(0, b.num_rows, least)):
         kept.append(batch)
         if sum(b.num_rows for b in kept) >= least:
             table = pa.Table.from_batches(kept)
@@ -117,7 +148,7 @@ def _whole_groups(batches, column: str, least: int) -> Iterator[pa.Table]:
 
 def _sorted_spans(w: Windows) -> Callable:
     def find(batches):
-        for table in _whole_groups(batches, "a", GROUP_SPANS):
+        for table in _whole_groups(batches, "a", READ_SPANS):
             a = table.column("a").to_numpy()
             cuts = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1], [True]])).tolist()
             back, last, first = (table.column(c).to_numpy().astype(np.int64) for c in ("back", "size", "first"))
@@ -134,7 +165,7 @@ def _sorted_spans(w: Windows) -> Callable:
 def _cut_spans(w: Windows) -> Callable:
     """The bytes of each span listed for a document."""
     def find(batches):
-        for batch in textcols.slices(batches, "text", 2 << 20):
+        for batch in textcols.slices(batches, "text", w.slice_bytes):
             data, bounds = textcols.utf8(batch.column("text"))
             raw = data.tobytes()
             spans = batch.column("spans")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from nichescope.llm import quality_rules
@@ -28,12 +29,18 @@ def test_measures_and_base_rules(odd_docs):
         assert not (r["failed"] and r["kept"])
 
 
-def test_order_changes_nothing_and_clean_text_stays(odd_docs):
+def test_order_changes_nothing(odd_docs):
     def run(rules):
         return {r["doc_id"] for r in quality_rules.judge(odd_docs, rules=rules).where("kept").select("row.doc_id").collect()}
     kept = run(quality_rules.RULES)
     assert kept == run(quality_rules.RULES[::-1])
-    assert {1, 4, 10, 46} <= kept
+
+
+def test_clean_text_stays(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9)))
+    docs = spark.createDataFrame([(i, " ".join(word() for _ in range(n))) for i, n in enumerate((60, 300, 5000))], "doc_id long, text string")
+    assert quality_rules.keep_good(docs).count() == 3
 
 
 def test_each_rule_rejects(spark):

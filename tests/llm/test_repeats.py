@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
+from itertools import pairwise
+from os.path import commonprefix
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +99,30 @@ def test_suffixes_sort_like_bytes():
     order, common = suffix_dedup.Suffixes(strings).order([range(40), range(40, 60)])
     assert [strings[i] for i in order] == sorted(strings[:40]) + sorted(strings[40:])
     assert common[0] == common[40] == -1
+    for i, (x, y) in enumerate(pairwise(order[:40]), 1):
+        assert common[i] == len(commonprefix([strings[x], strings[y]]))
+
+
+def test_collisions_of_hashes_are_found_on_the_bytes(monkeypatch):
+    monkeypatch.setattr(suffix_dedup.textcols, "byte_values", lambda data: (data & 1).astype(np.uint64) + np.uint64(3))
+    strings = [b"cab", b"aab", b"acb", b"b", b"aab", b""]
+    order, common = suffix_dedup.Suffixes(strings).order([range(6)])
+    assert [strings[i] for i in order] == sorted(strings) and common.tolist() == [-1, 0, 3, 1, 0, 0]
+
+
+def test_a_sort_stays_small():
+    rng = np.random.default_rng(1)
+    root = rng.integers(97, 101, 300, dtype=np.uint8)
+    spans = []
+    for _ in range(6000):
+        own = root.copy()
+        own[rng.integers(0, 300, 2)] = 120
+        spans.append(own.tobytes())
+    back, last = np.full(6000, 100), np.full(6000, 100)
+    groups = [range(0, 4000), range(4000, 4010), range(4010, 6000)]
+    list(suffix_dedup.shared_strings(spans[:10], back[:10], last[:10], [range(10)], 200))
+    tracemalloc.start()
+    found = list(suffix_dedup.shared_strings(spans, back, last, groups, 200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20 and sum(map(len, found)) > 0
