@@ -50,6 +50,11 @@ def assign_niche(stg_meta: DataFrame, settings: Settings = DEFAULT) -> DataFrame
             .drop("_niche"))
 
 
+def niches_of(stg_meta: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """parent_asin and niche of the products outside the catch-all niche."""
+    return assign_niche(stg_meta, settings).where(F.col("niche") != settings.other_niche).select("parent_asin", "niche")
+
+
 DIM_COLUMNS = ["parent_asin", "title", "main_category", "category_leaf", "niche", "price", "average_rating",
                "rating_number", "store", "first_review_date", "last_review_date", "n_reviews_in_period",
                "in_target_niche", "is_hexagon"]
@@ -84,43 +89,47 @@ def _niche_of(dim: DataFrame, settings: Settings) -> DataFrame:
     return dim.where(F.col("niche") != settings.other_niche).select("parent_asin", "niche")
 
 
-def niche_monthly(daily: DataFrame, dim: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Niche-by-month panel: reviews, active products, mean rating, low and
-    verified shares, new products and top-5 product concentration.
+def product_months(daily: DataFrame) -> DataFrame:
+    """The product-day table summed by month, with the first day in it."""
+    return (daily.groupBy("parent_asin", F.trunc("review_date", "month").alias("review_month"))
+            .agg(*[F.sum(c).alias(c) for c in ("n", "rating_sum", "n_low", "n_verified")], F.min("review_date").alias("first_day")))
+
 
-    Reviews are first reduced to (niche, month, product); one window ranks
-    products inside each niche-month and the same partitioning feeds the
-    roll-up, so the panel costs a single shuffle after the product join.
+def new_products(products: DataFrame) -> DataFrame:
+    """Per niche and month, the products whose first review falls in it."""
+    return (products.where(F.col("first_review_date").isNotNull())
+            .groupBy("niche", F.trunc("first_review_date", "month").alias("review_month")).agg(F.count(F.lit(1)).alias("n_new_products")))
+
+
+def panel_rows(products: DataFrame, entrants: DataFrame) -> DataFrame:
+    """Panel rows from the monthly totals of the products of each niche.
+
+    Only the five largest products of a niche-month are ranked: Spark drops the
+    others before it shuffles the rows for the ranking.
     """
-    pm = (daily.withColumn("review_month", F.trunc("review_date", "month"))
-          .groupBy("parent_asin", "review_month")
-          .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
-               F.sum("n_low").alias("n_low"), F.sum("n_verified").alias("n_verified"))
-          .join(_niche_of(dim, settings), "parent_asin"))
-    w = Window.partitionBy("niche", "review_month").orderBy(F.col("n").desc(), F.col("parent_asin"))
-    panel = (
-        pm.withColumn("_rank", F.row_number().over(w))
-        .groupBy("niche", "review_month")
-        .agg(F.sum("n").alias("n_reviews"),
-             F.count(F.lit(1)).alias("n_active_products"),
-             F.sum("rating_sum").alias("_rating_sum"),
-             F.sum("n_low").alias("_n_low"),
-             F.sum("n_verified").alias("_n_verified"),
-             F.sum(F.when(F.col("_rank") <= 5, F.col("n"))).alias("_top5"))
-    )
-    new = (dim.where(F.col("first_review_date").isNotNull() & (F.col("niche") != settings.other_niche))
-           .groupBy("niche", F.trunc("first_review_date", "month").alias("review_month"))
-           .agg(F.count(F.lit(1)).alias("_new")))
+    keys = ["niche", "review_month"]
+    by_size = Window.partitionBy(*keys).orderBy(F.col("n").desc())
+    largest = (products.select(*keys, "n").withColumn("_rank", F.row_number().over(by_size)).where(F.col("_rank") <= 5)
+               .groupBy(*keys).agg(F.sum("n").alias("_top5")))
+    totals = products.groupBy(*keys).agg(
+        F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_active_products"),
+        *[F.sum(c).alias(f"_{c}") for c in ("rating_sum", "n_low", "n_verified")])
     n = F.col("n_reviews").cast("double")
-    return (panel.join(new, ["niche", "review_month"], "left")
-            .select("niche", "review_month", "n_reviews", "n_active_products",
-                    (F.col("_rating_sum") / n).alias("avg_rating"),
-                    (F.col("_n_low") / n).alias("low_rating_share"),
-                    (F.col("_n_verified") / n).alias("verified_share"),
-                    F.coalesce(F.col("_new"), F.lit(0)).cast("bigint").alias("n_new_products"),
+    return (totals.join(largest, keys).join(entrants, keys, "left")
+            .select(*keys, "n_reviews", "n_active_products", (F.col("_rating_sum") / n).alias("avg_rating"),
+                    (F.col("_n_low") / n).alias("low_rating_share"), (F.col("_n_verified") / n).alias("verified_share"),
+                    F.coalesce("n_new_products", F.lit(0)).cast("bigint").alias("n_new_products"),
                     (F.col("_top5") / n).alias("top5_review_share")))
 
 
+def niche_monthly(daily: DataFrame, dim: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Niche-by-month panel: reviews, active products, mean rating, low and
+    verified shares, new products and top-5 product concentration.  Reviews are
+    first reduced to one row for each product and month."""
+    return panel_rows(product_months(daily).join(_niche_of(dim, settings), "parent_asin"),
+                      new_products(dim.where(F.col("niche") != settings.other_niche)))
+
+
 def launches(dim: DataFrame, daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Observable launches: a first review, a real niche, and at least
     ``observable_days`` of data after the launch.  The latest review date is
@@ -138,8 +147,20 @@ MART_LAUNCH_COLUMNS = ["parent_asin", "niche", "price", "first_review_date", "la
                        "niche_avg_rating_before", "reviews_12m", "avg_rating_12m"]
 
 
-def mart_launch(dim: DataFrame, daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Point-in-time launch cohort.
+def young_launches(dim: DataFrame, daily: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Launches whose early window is over, but not yet their outcome window."""
+    last_day = daily.select(F.max("review_date")).scalar()
+    return dim.where(
+        (F.col("niche") != settings.other_niche)
+        & (F.col("first_review_date") > F.date_sub(last_day, settings.outcome_days))
+        & (F.col("first_review_date") <= F.date_sub(last_day, settings.early_days))
+    ).select("parent_asin", "niche", "price", "first_review_date")
+
+
+def mart_launch(dim: DataFrame, daily: DataFrame, settings: Settings = DEFAULT,
+                cohort: DataFrame | None = None) -> DataFrame:
+    """Point-in-time launch cohort: the observable launches, or those of
+    ``cohort``.
 
     Early (first ``early_days``) and outcome (first ``outcome_days``) windows
     come from one join of launches to the product-day table with conditional
@@ -147,7 +168,7 @@ def mart_launch(dim: DataFrame, daily: DataFrame, settings: Settings = DEFAULT)
     joins on cumulative niche-day tables, so same-day history never counts
     and a launch without earlier history gets NULL.
     """
-    cohort = launches(dim, daily, settings)
+    cohort = launches(dim, daily, settings) if cohort is None else cohort
     first = F.col("first_review_date")
     early = F.col("review_date") < F.date_add(first, settings.early_days)
     outcome = F.col("review_date") < F.date_add(first, settings.outcome_days)

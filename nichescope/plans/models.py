@@ -36,11 +36,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nichescope.operators import curves
 from nichescope.plans.cohort import SplitError, check_splits, cohort_features, settled_label, split_name, split_summary
+from nichescope.plans.marts import mart_launch, young_launches
 from nichescope.plans.evaluation import average_precision, classifier_metrics, mcc_threshold, reliability, roc_auc
 from nichescope.plans.warehouse import shared_warehouse
 from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
 from nichescope.sources.files import read_text, write_text
+from nichescope.sources.store import Store
 
 FEATURES = list(DEFAULT.model_features)
 RAW_FEATURES = [f for f in FEATURES if f != "price_missing"]
@@ -468,6 +470,9 @@ def whatif_grid(model: SettlementModel, launch: DataFrame, settings: Settings =
 
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
+#: Name of the saved model among the written results.
+BUNDLE = "settlement_bundle"
+
 _BASELINES: dict[tuple, Baseline] = {}
 _FITTED: dict[tuple, tuple[SettlementModel, DataFrame]] = {}
 
@@ -501,17 +506,41 @@ def gbt_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_settlement_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The whole job: fit, choose the threshold, evaluate, attribute, write
-    the prediction table and save the bundle; returns the predictions as
-    written."""
+    the prediction table and save the bundle for ``score_new_launches``; returns
+    the predictions as written."""
     model, cohort = fitted(spark, data_dir, settings)
     if "gbt" not in model.metrics:
         evaluate_models(model, cohort, shared_warehouse(spark, data_dir, settings).launch)
-    base = run_folder(spark, "settlement_model")
+    store = Store.of(spark, data_dir)
     model.metrics["linear_attribution"] = {r["feature"]: r["mean_abs_contribution"]
                                            for r in linear_attribution(model, cohort).collect()}
-    test_predictions(model, cohort).write.mode("overwrite").parquet(f"{base}/predictions")
-    model.save(spark, f"{base}/bundle")
-    return spark.read.parquet(f"{base}/predictions")
+    predictions = store.write("settlement_predictions", test_predictions(model, cohort))
+    bundle = store.new_version(BUNDLE)
+    model.save(spark, bundle)
+    store.complete(bundle)
+    return predictions
+
+
+def score_launches(model: SettlementModel, launch: DataFrame) -> DataFrame:
+    """Rate launches with a fitted model, whatever is known of their outcome."""
+    rated = model.score_gbt(cohort_features(launch)).select("parent_asin", "pred_prob")
+    threshold = F.lit(model.threshold)
+    return launch.join(rated, "parent_asin").select(
+        "parent_asin", "niche", "first_review_date", "reviews_90d", "avg_rating_90d", "pred_prob",
+        threshold.alias("threshold"), (F.col("pred_prob") >= threshold).alias("on_course"))
+
+
+def score_new_launches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Which young launches are on course to settle, by the settlement model
+    that ``run_settlement_model`` saved last.  Nothing is fitted; without a saved
+    model this is an error.  Writes the score table and returns it."""
+    store = Store.of(spark, data_dir)
+    bundle = store.latest(BUNDLE)
+    if bundle is None:
+        raise FileNotFoundError(f"no settlement model has been saved for {data_dir}")
+    wh = shared_warehouse(spark, data_dir, settings)
+    young = mart_launch(wh.dim, wh.daily, settings, young_launches(wh.dim, wh.daily, settings))
+    return store.write("launch_scores", score_launches(SettlementModel.load(spark, bundle), young))
 
 
 def linear_attribution_table(spark: SparkSession, data_dir: str) -> DataFrame:

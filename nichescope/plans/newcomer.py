@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from nichescope.plans.opportunity import niche_indicators, niche_score
 from nichescope.plans.warehouse import shared_warehouse
-from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
+from nichescope.sources.store import Store
 
 
 def later_reviews(launch: DataFrame) -> DataFrame:
@@ -100,12 +100,9 @@ def _rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) ->
 
 
 def run_newcomer_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Write the newcomer table and return it as written.  Without a niche of
-    enough launches nothing is written."""
-    rates = _rates(spark, data_dir, settings)
-    out = f"{run_folder(spark, 'newcomers')}/newcomer_winrate"
-    rates.write.parquet(out)
-    return spark.read.parquet(out)
+    """Write the newcomer table in place of the last one and return it as
+    written.  Without a niche of enough launches nothing is written."""
+    return Store.of(spark, data_dir).write("newcomer_winrate", _rates(spark, data_dir, settings))
 
 
 def newcomer_winrate_table(spark: SparkSession, data_dir: str) -> DataFrame:

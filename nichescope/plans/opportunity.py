@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nichescope.functions.columns import months_between_starts
 from nichescope.plans.warehouse import shared_warehouse
-from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
+from nichescope.sources.store import Store
 
 METRICS = ("demand_growth", "market_openness", "quality_gap", "uncrowded")
 Z_COLUMNS = ("z_growth", "z_openness", "z_quality_gap", "z_uncrowded")
@@ -282,12 +282,12 @@ def niche_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_niche_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Write the full niche score table and the rank intervals of its best
-    niches; returns the table as written."""
-    out = run_folder(spark, "niche_score")
-    score_with_stability(_indicators(spark, data_dir, settings), settings).write.parquet(f"{out}/niche_score")
-    written = spark.read.parquet(f"{out}/niche_score")
-    rank_intervals(written).write.parquet(f"{out}/rank_intervals")
+    """Write the full niche score table, the rank intervals of its best niches
+    and the number of thin niches left out; returns the table as written."""
+    store, indicators = Store.of(spark, data_dir), _indicators(spark, data_dir, settings)
+    written = store.write("niche_score", score_with_stability(indicators, settings))
+    store.write("rank_intervals", rank_intervals(written))
+    store.write("thin_niches", thin_niche_counts(indicators, settings))
     return written
 
 

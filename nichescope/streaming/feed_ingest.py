@@ -184,21 +184,22 @@ class FeedIngest:
                 return runs
 
     # Outputs -----------------------------------------------------------------
-    def _committed(self, name: str) -> DataFrame:
-        """Rows of batches the stream committed; a directory left by a batch
-        that was interrupted and not yet re-run is ignored."""
+    def _committed(self, name: str, after: int = -1) -> DataFrame:
+        """Rows of batches the stream committed, those later than ``after``; a
+        directory left by a batch that was interrupted and not yet re-run is
+        ignored."""
         last = self.last_committed_batch()
         df = self.spark.read.parquet(f"{self.out_dir}/{name}")
         if last is None:
             return df.limit(0).drop("batch_id")
-        return df.where(F.col("batch_id") <= last).drop("batch_id")
+        return df.where((F.col("batch_id") <= last) & (F.col("batch_id") > after)).drop("batch_id")
 
     def last_committed_batch(self) -> int | None:
         ids = [int(n) for n in list_names(self.spark, f"{self.checkpoint_dir}/commits") if n.isdigit()]
         return max(ids) if ids else None
 
-    def slim_table(self) -> DataFrame:
-        return self._committed("slim")
+    def slim_table(self, after: int = -1) -> DataFrame:
+        return self._committed("slim", after)
 
     def full_table(self) -> DataFrame:
         return self._committed("full")

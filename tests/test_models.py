@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nichescope.plans import cohort, models
 from nichescope.plans.warehouse import shared_warehouse
 from nichescope.settings import DEFAULT
+from nichescope.sources.store import Store
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +105,26 @@ def test_settlement_job_returns_test_predictions(spark, sf_mid, fitted):
     assert set(model.metrics) >= {"logreg", "gbt"}
 
 
+def test_launches_are_scored_with_the_saved_model(spark, sf_mid, fitted):
+    predicted = {r["parent_asin"]: r["pred_prob"] for r in models.run_settlement_model(spark, sf_mid).collect()}
+    saved = models.SettlementModel.load(spark, Store.of(spark, sf_mid).latest(models.BUNDLE))
+    wh = shared_warehouse(spark, sf_mid)
+    again = models.score_launches(saved, wh.launch.where(F.col("launch_year") == DEFAULT.test_year)).collect()
+    assert {r["parent_asin"]: r["pred_prob"] for r in again} == pytest.approx(predicted, abs=1e-6)
+
+    rows = models.score_new_launches(spark, sf_mid).collect()
+    last = wh.daily.agg(F.max("review_date")).first()[0]
+    young = [r for r in wh.dim.where("niche != 'OTHER_SMALL' and first_review_date is not null").collect()
+             if 90 <= (last - r["first_review_date"]).days < 365]
+    assert {r["parent_asin"] for r in rows} == {r["parent_asin"] for r in young} and len(rows) == len(young) > 0
+    assert all(r["on_course"] == (r["pred_prob"] >= saved.threshold) and r["reviews_90d"] > 0 for r in rows)
+
+
+def test_scoring_without_a_saved_model_is_an_error(spark, sf_mid, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        models.score_new_launches(spark, str(tmp_path))
+
+
 def test_attribution_and_importance(spark, sf_mid, fitted):
     model, labelled = fitted
     attr = {r["feature"]: r for r in models.linear_attribution(model, labelled).collect()}
