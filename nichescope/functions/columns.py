@@ -129,6 +129,12 @@ def whole_phrase_pattern(phrases: list[str]) -> str:
     return f"(?<!{WORD_CHAR})(?:{alternatives})(?!{WORD_CHAR})"
 
 
+def whole_phrase(phrase: str | Column) -> Column:
+    """The same pattern for one phrase that comes as a column."""
+    literal = F.regexp_replace(_col(phrase), r"([\\^$.|?*+()\[\]{}])", r"\\$1")
+    return F.concat(F.lit(f"(?<!{WORD_CHAR})(?:"), literal, F.lit(f")(?!{WORD_CHAR})"))
+
+
 def months_between_starts(later: str | Column, earlier: str | Column) -> Column:
     """Whole calendar months from month start ``earlier`` to ``later``."""
     a, b = _col(later), _col(earlier)

@@ -102,6 +102,37 @@ def leakage_correlations(launch: DataFrame) -> DataFrame:
                         for c in ("corr_later", "corr_12m")], "n")
 
 
+def label_sensitivity(launch: DataFrame, daily: DataFrame, settings: Settings = DEFAULT,
+                      early_days: tuple[int, ...] = (30, 90), percentiles: tuple[int, ...] = (50, 75, 90),
+                      floors: tuple[int, ...] = (3, 10)) -> DataFrame:
+    """How base rate and early signal depend on the settings of the label.
+
+    For every mix of early window, niche percentile and floor, and every split:
+    launches, share settled, and correlation of early reviews with settling
+    (NULL if either is constant).  The reviews are read once, for the counts of
+    each launch by window; the percentiles come from counts of values per niche.
+    """
+    age = F.datediff("review_date", "first_review_date")
+    counts = (daily.join(launch.select("parent_asin", "first_review_date"), "parent_asin").groupBy("parent_asin")
+              .agg(*[F.sum(F.when(age < d, F.col("n")).otherwise(0)).alias(f"n{d}") for d in (*early_days, settings.outcome_days)]))
+    windows = F.array(*[F.struct(F.lit(d).alias("early_days"), F.col(f"n{d}").alias("early"),
+                                 (F.col(f"n{settings.outcome_days}") - F.col(f"n{d}")).alias("later")) for d in early_days])
+    rows = launch.select("parent_asin", "niche", "launch_year").join(counts, "parent_asin").select("niche", "launch_year", F.inline(windows))
+    levels = F.percentile("later", [p / 100 for p in percentiles], F.col("count"))
+    learnt = (rows.where(F.col("launch_year") <= settings.train_max_year).groupBy("niche", "early_days", "later").count()
+              .groupBy("niche", "early_days").agg(levels.alias("levels")))
+    mixes = F.array(*[F.struct(F.lit(p).alias("niche_percentile"), F.lit(f).alias("floor_reviews"),
+                               F.greatest(F.coalesce(F.get("levels", F.lit(i)), F.lit(0.0)), F.lit(float(f))).alias("threshold"))
+                      for i, p in enumerate(percentiles) for f in floors])
+    keys = ["early_days", "niche_percentile", "floor_reviews", "split"]
+    settled = (F.col("later") >= F.col("threshold")).cast("double")
+    out = (rows.join(learnt, ["niche", "early_days"], "left").withColumn("split", split_name(F.col("launch_year"), settings))
+           .where(F.col("split").isNotNull()).select("*", F.inline(mixes)).groupBy(*keys)
+           .agg(F.count(F.lit(1)).alias("n"), F.avg(settled).alias("positive_rate"), F.corr("early", settled).alias("early_corr"),
+                ((F.min("early") < F.max("early")) & (F.min(settled) < F.max(settled))).alias("varies")))
+    return out.select(*keys, "n", "positive_rate", F.when(F.col("varies"), F.col("early_corr")).alias("early_corr"))
+
+
 def stand_in_scores(launch: DataFrame, labels: DataFrame, year: int) -> DataFrame:
     """A deterministic scored set for the evaluation operators: the launches
     of ``year`` with label = settled and score = round(r / (r + 5), 4) of
@@ -128,3 +159,8 @@ def split_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_corr_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage_correlations(shared_warehouse(spark, data_dir).launch)
+
+
+def label_sensitivity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = shared_warehouse(spark, data_dir)
+    return label_sensitivity(wh.launch, wh.daily)

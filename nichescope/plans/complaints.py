@@ -18,15 +18,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from nichescope.functions.columns import snippet, strip_markup, whole_phrase_pattern
-from nichescope.operators.joins import collect_bounded
+from nichescope.functions.columns import WORD_CHAR, safe_ratio, snippet, strip_markup, whole_phrase, whole_phrase_pattern
+from nichescope.operators.curves import attach_totals
 from nichescope.plans.profile import focus_reviews
 from nichescope.plans.warehouse import shared_warehouse
 from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
 from nichescope.sources.tables import ASPECT_PHRASES, read_table
 
-MAX_PHRASES = 100_000
 REVIEW_KEY = ["parent_asin", "user_id", "text"]
 
 
@@ -37,9 +36,9 @@ class AspectDictionary:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "AspectDictionary":
-        rows = collect_bounded(table.select("aspect", "phrase"), MAX_PHRASES, "aspect_phrases")
+        """The phrases become patterns, so they are read first."""
         out: dict[str, set[str]] = {}
-        for r in rows:
+        for r in table.select("aspect", "phrase").distinct().collect():
             if r["aspect"] is not None and r["phrase"] is not None:
                 out.setdefault(r["aspect"], set()).add(r["phrase"])
         return cls({a: tuple(sorted(p)) for a, p in sorted(out.items())})
@@ -79,14 +78,17 @@ def top_low_niches(fct: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return both.select(F.row_number().over(order).alias("position"), "niche", "n_low")
 
 
+def low_text_reviews(fct: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Low-rated text reviews of all niches, with the markup stripped beside."""
+    return _with_text(fct, settings).where(_is_low(settings)).withColumn("clean_text", strip_markup("text"))
+
+
 def low_reviews(fct: DataFrame, compared: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Low-rated text reviews of the compared niches, markup stripped.  The
     compared-niche list has at most ``compare_niches + 1`` rows."""
-    rows = _with_text(fct, settings).where(_is_low(settings))
-    return (rows.join(F.broadcast(compared.select("niche")), "niche", "left_semi")
+    return (low_text_reviews(fct, settings).join(F.broadcast(compared.select("niche")), "niche", "left_semi")
             .select("parent_asin", "user_id", "text", "niche", "rating", "review_date",
-                    F.year("review_date").alias("review_year"), "helpful_vote", "review_title",
-                    strip_markup("text").alias("clean_text")))
+                    F.year("review_date").alias("review_year"), "helpful_vote", "review_title", "clean_text"))
 
 
 def review_blob(title: str = "review_title", clean: str = "clean_text") -> Column:
@@ -104,6 +106,42 @@ def tag_aspects(reviews: DataFrame, dictionary: AspectDictionary) -> DataFrame:
     return reviews.withColumn("aspects", tagged)
 
 
+def phrase_matches(reviews: DataFrame, phrases: DataFrame) -> DataFrame:
+    """review (its key), rating, aspect and phrase for every phrase that occurs
+    in a review as whole words; one inside a longer one counts too.
+
+    A review can only hold phrases whose first word it has.  So its words are
+    joined with the first words of the dictionary, and only the phrases found
+    that way are looked for; neither side needs a limit.
+    """
+    word = f"{WORD_CHAR}+"
+    texts = reviews.select(F.struct("parent_asin", "user_id", F.sha2("text", 256).alias("text")).alias("review"), "rating",
+                           review_blob().alias("blob"))
+    # Phrases without any word have an empty first word, and so has every review.
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all("blob", F.lit(word), F.lit(0))))
+    dictionary = phrases.select("aspect", "phrase").distinct().withColumn("word", F.regexp_extract("phrase", word, 0))
+    likely = texts.select(F.col("review").alias("of"), F.explode(words).alias("word")).join(dictionary, "word")
+    return (likely.join(texts, F.col("of") == F.col("review")).where(F.regexp_like("blob", whole_phrase("phrase")))
+            .select("review", "rating", "aspect", "phrase"))
+
+
+def phrase_audit(focus: DataFrame, phrases: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per phrase of the dictionary: low and high reviews that match it, how
+    much more common it is in low ones (lift), and the low reviews its aspect
+    would lose without it (n_only)."""
+    low, high = F.col("rating") <= settings.low_rating_max, F.col("rating") >= settings.high_rating_min
+    found = phrase_matches(focus, phrases).where(low | high)
+    counts = found.groupBy("aspect", "phrase").agg(F.count(F.when(low, 1)).alias("n_low"), F.count(F.when(high, 1)).alias("n_high"))
+    alone = (found.where(low).groupBy("review", "aspect").agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("phrase"))
+             .where("n = 1").groupBy("aspect", "phrase").agg(F.count(F.lit(1)).alias("n_only")))
+    totals = focus.agg(F.count(F.when(low, 1)).alias("all_low"), F.count(F.when(high, 1)).alias("all_high"))
+    keys = ["aspect", "phrase"]
+    audited = phrases.select(*keys).distinct().join(counts, keys, "left").join(alone, keys, "left").fillna(0, ["n_low", "n_high", "n_only"])
+    return attach_totals(audited, totals).select(
+        *keys, "n_low", "n_high",
+        safe_ratio(safe_ratio(F.col("n_low"), F.col("all_low")), safe_ratio(F.col("n_high"), F.col("all_high"))).alias("lift"), "n_only")
+
+
 def _aspect_pairs(dictionary: AspectDictionary) -> Column:
     """(aspect, tagged) for every aspect of the dictionary; explode it to get
     one row per review and aspect."""
@@ -316,6 +354,10 @@ def audit_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sample(c.tagged_focus, c.dictionary)
 
 
+def phrase_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phrase_audit(focus_reviews(shared_warehouse(spark, data_dir).fct), read_table(spark, data_dir, ASPECT_PHRASES))
+
+
 def aspect_priority_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return aspect_priority(ComplaintCorpus(spark, data_dir).lift())
 

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from nichescope.operators import curves
+from nichescope.operators.quantiles import exact_quantiles
 from nichescope.plans.cohort import settled_label, stand_in_scores
 from nichescope.plans.warehouse import shared_warehouse
 from nichescope.settings import DEFAULT, Settings
@@ -48,8 +49,7 @@ def threshold_candidates(scored: DataFrame, settings: Settings = DEFAULT) -> lis
     interpolation), duplicates removed, ascending.  A bounded list."""
     lo, hi, n = settings.threshold_levels
     levels = [float(x) for x in np.linspace(lo, hi, n)]
-    q = scored.select(F.percentile("score", levels).alias("q")).first()["q"]
-    return sorted(set(float(x) for x in q)) if q else []
+    return sorted({x for x in exact_quantiles(scored, {"score": levels})["score"] if x is not None})
 
 
 def mcc_threshold(scored_valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -119,9 +119,7 @@ def calibration(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     right-closed, lowest edge in the first bin) with mean score, actual rate
     and size."""
     levels = [i / settings.calibration_bins for i in range(settings.calibration_bins + 1)]
-    # At most ``calibration_bins + 1`` numbers, read first: model scores can't
-    # stand in a subquery of the grouping.
-    edges = sorted(set(scored.select(F.percentile("score", levels)).first()[0] or []))
+    edges = sorted({x for x in exact_quantiles(scored, {"score": levels})["score"] if x is not None})
     # Bin number = edges strictly below the score (at least 1).
     below = [(F.lit(edge) < F.col("score")).cast("int") for edge in edges]
     bin_no = F.greatest(sum(below, F.lit(0)), F.lit(1)).cast("int")

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -23,7 +23,6 @@ from nichescope.functions.columns import (
     in_period_raw,
 )
 from nichescope.settings import DEFAULT, Settings
-from nichescope.sources.files import write_text
 
 SLIM_COLUMNS = ["parent_asin", "asin", "timestamp_ms", "date", "rating", "verified_purchase", "user_id"]
 FULL_COLUMNS = SLIM_COLUMNS + ["review_title", "text", "helpful_vote"]
@@ -91,26 +90,14 @@ def full_reviews(raw: DataFrame, universe: DataFrame, settings: Settings = DEFAU
         *full_projection(settings, ts_col))
 
 
-def record_run(spark: SparkSession, out_path: str, stats: dict) -> dict:
-    """Keep the statistics of a run as JSON beside its output."""
-    write_text(spark, f"{out_path}_stats.json", json.dumps(stats, sort_keys=True))
-    return stats
-
-
 def run_product_ingest(products: DataFrame, out_path: str, settings: Settings = DEFAULT) -> dict:
-    """Write the flat product table and record its run statistics: rows read,
-    counted from the input, rows written and the share of them with a parsed
-    price, counted from the written files."""
-    flat = ingest_products(products, settings)
-    flat.write.mode("overwrite").parquet(out_path)
-    written = products.sparkSession.read.parquet(out_path)
-    row = written.agg(F.count(F.lit(1)).alias("rows"), F.count(F.col("price")).alias("with_price")).first()
-    rows = int(row["rows"])
-    return record_run(products.sparkSession, out_path, {
-        "rows_read": products.count(),
-        "rows_written": rows,
-        "price_parse_rate": (int(row["with_price"]) / rows) if rows else None,
-    })
+    """Write the flat product table.  Returns the rows read and the share of
+    them with a parsed price, both counted on the input, and the rows found in
+    the written table."""
+    ingest_products(products, settings).write.parquet(out_path)
+    read = products.agg(F.count(F.lit(1)).alias("rows"), F.count(clean_price("price")).alias("priced")).first()
+    return {"rows_in": read["rows"], "rows_out": products.sparkSession.read.parquet(out_path).count(),
+            "price_parse_rate": round(read["priced"] / read["rows"], 4) if read["rows"] else 0.0}
 
 
 def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_path: str,
@@ -120,8 +107,8 @@ def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_
     The period-filtered rows are read once and kept (memory, spilling to
     disk), with texts of target products only, while the slim table and then
     the full-text table are written; a lost block is recomputed from the scan.
-    Records rows scanned, kept slim and kept full, counted from the input and
-    the written Parquet footers.
+    Returns the rows scanned, in the period and of target products, counted on
+    the way in, and the rows found in the two written tables.
     """
     targets = universe.select("parent_asin").dropDuplicates().withColumn("_target", F.lit(True))
     rows = (
@@ -131,47 +118,30 @@ def run_review_ingest(raw: DataFrame, universe: DataFrame, slim_path: str, full_
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        rows.select(*SLIM_COLUMNS).write.mode("overwrite").parquet(slim_path)
-        rows.where("_target").select(*FULL_COLUMNS).write.mode("overwrite").parquet(full_path)
+        rows.select(*SLIM_COLUMNS).write.parquet(slim_path)
+        rows.where("_target").select(*FULL_COLUMNS).write.parquet(full_path)
+        kept = rows.agg(F.count(F.lit(1)).alias("period"), F.count("_target").alias("targets")).first()
         spark = raw.sparkSession
-        return record_run(spark, slim_path, {
-            "rows_scanned": raw.count(),
-            "rows_kept_slim": spark.read.parquet(slim_path).count(),
-            "rows_kept_full": spark.read.parquet(full_path).count(),
-        })
+        return {"rows_scanned": raw.count(), "rows_in_period": kept["period"], "rows_full_niche": kept["targets"],
+                "slim_rows": spark.read.parquet(slim_path).count(), "full_rows": spark.read.parquet(full_path).count()}
     finally:
         rows.unpersist()
 
 
-def with_row_index(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a Parquet table with ``row_index``, the 1-based position in
-    stored order (files by name, then position in the file)."""
-    df = spark.read.parquet(path)
-    meta = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_pos"))
-    files = sorted(r[0] for r in meta.select("_file").distinct().collect())
-    if len(files) == 1:
-        return meta.withColumn("row_index", F.col("_pos") + 1).drop("_file", "_pos")
-    # Several files: offset each file by the row counts of the files before it.
-    counts = {r[0]: r[1] for r in meta.groupBy("_file").count().collect()}
-    offsets, total = [], 0
-    for f in files:
-        offsets.append((f, total))
-        total += counts[f]
-    off = spark.createDataFrame(offsets, "_file string, _offset bigint")
-    return (meta.join(F.broadcast(off), "_file")
-            .withColumn("row_index", F.col("_offset") + F.col("_pos") + 1)
-            .drop("_file", "_pos", "_offset"))
-
-
-def sample_reviews(spark: SparkSession, reviews_path: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Slim rows of the first ``sample_reviews`` review rows in stored order,
-    with their 1-based ``row_index``."""
-    first = with_row_index(spark, reviews_path).where(F.col("row_index") <= settings.sample_reviews)
-    return period_rows(first, settings).select(F.col("row_index"), *slim_projection())
-
-
-def sample_products(spark: SparkSession, products_path: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The first ``sample_products`` product rows in stored order."""
-    return (with_row_index(spark, products_path)
-            .where(F.col("row_index") <= settings.sample_products).drop("row_index"))
+def first_rows(spark: SparkSession, path: str, n: int) -> DataFrame:
+    """The first ``n`` rows of a Parquet table in stored order (files by name),
+    with ``row_index``, their 1-based position.  Only the first files, as many
+    as hold these rows, are looked at."""
+    taken, total = [], 0
+    for file in sorted(spark.read.parquet(path).inputFiles()):
+        if total >= n:
+            break
+        rows = spark.read.parquet(file)
+        taken.append(rows.select("*", (F.col("_metadata.row_index") + total + 1).alias("row_index")))
+        total += rows.count()
+    return reduce(DataFrame.unionByName, taken).where(F.col("row_index") <= n)
+
+
+def sample_reviews(first: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Slim rows of the first reviews, with their ``row_index``."""
+    return period_rows(first, settings).select("row_index", *slim_projection())

@@ -3,8 +3,8 @@ over the point-in-time launch features, the threshold chosen on the
 validation year, test evaluation, attribution, what-if scoring and a model
 bundle that can be saved and loaded.
 
-Preprocessing is fitted on the training split only, in one aggregate: exact
-medians (``percentile``) for imputation, then means and population standard
+Preprocessing is fitted on the training split only: exact medians for
+imputation, then means and population standard
 deviations of the imputed inputs for standardisation.  It is applied as
 column expressions, so the bundle needs only these numbers besides the two
 fitted Spark ML models.
@@ -35,6 +35,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from nichescope.operators import curves
+from nichescope.operators.quantiles import exact_quantiles
 from nichescope.plans.cohort import SplitError, check_splits, cohort_features, settled_label, split_name, split_summary
 from nichescope.plans.marts import mart_launch, young_launches
 from nichescope.plans.evaluation import average_precision, classifier_metrics, mcc_threshold, reliability, roc_auc
@@ -66,10 +67,8 @@ class Preprocessing:
 
     @classmethod
     def fit(cls, train: DataFrame, features: list[str] = FEATURES) -> "Preprocessing":
-        # One row of exact medians; then one row of moments of the imputed
-        # inputs.  Both are aggregates over the training split.
-        med_row = train.agg(*[F.percentile(F.col(f).cast("double"), 0.5).alias(f) for f in features]).first()
-        medians = {f: (float(med_row[f]) if med_row[f] is not None else 0.0) for f in features}
+        # Exact medians, then one row of moments of the imputed inputs.
+        medians = {f: m[0] or 0.0 for f, m in exact_quantiles(train, {f: [0.5] for f in features}).items()}
         imputed = train.select(*[F.coalesce(F.col(f).cast("double"), F.lit(medians[f])).alias(f) for f in features])
         mom = imputed.agg(*[F.avg(f).alias(f"m_{f}") for f in features],
                           *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
@@ -454,8 +453,7 @@ def whatif_grid(model: SettlementModel, launch: DataFrame, settings: Settings =
     other inputs at their medians over test-year launches, price present."""
     feats = cohort_features(launch).where(F.col("launch_year") == settings.test_year)
     others = [f for f in FEATURES if f not in ("log_reviews_90d", "price_missing")]
-    # One row of medians (one number per feature).
-    medians = feats.agg(*[F.percentile(F.col(f).cast("double"), 0.5).alias(f) for f in others]).first()
+    medians = {f: m[0] for f, m in exact_quantiles(feats, {f: [0.5] for f in others}).items()}
     grid = (launch.sparkSession.range(0, settings.whatif_max_reviews + 1)
             .select(F.col("id").cast("int").alias("reviews_90d"),
                     *[F.lit(medians[f]).cast("double").alias(f) for f in others])

@@ -14,9 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from nichescope.plans import ingest, marts, staging, universe as uni
-from nichescope.session import run_folder
 from nichescope.settings import DEFAULT, Settings
-from nichescope.sources.feed import scan_feed
+from nichescope.sources import files
+from nichescope.sources.feed import PRODUCT_FIELDS, read_json_lines, scan_feed
+from nichescope.sources.run_log import read_log, record_run
+from nichescope.sources.store import Store
 from nichescope.sources.tables import (
     FEED_LINES,
     PRODUCT_META,
@@ -148,17 +150,16 @@ class WrittenWarehouse(Warehouse):
     """A warehouse whose staging tables and marts are written once and read
     back, so that later tables start from Parquet instead of recomputing (and
     re-shuffling) their inputs.  Written tables also cut the lineage, so a
-    lost executor costs a re-read, not a recompute from the raw inputs."""
+    lost executor costs a re-read, not a recompute from the raw inputs.  Each
+    table replaces the one of the last build."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULT):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT):
         super().__init__(spark, data_dir, settings)
-        self.out_dir = out_dir
+        self.store = Store.of(spark, data_dir)
         self.row_counts: dict[str, int] = {}
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path)
+        written = self.store.write(name, df)
         self.row_counts[name] = written.count()
         return written
 
@@ -183,55 +184,87 @@ MART_TABLES = ["stg_meta", "stg_review_slim", "stg_review_full", "stg_universe",
 
 # Jobs, each of (spark, data_dir) ----------------------------------------------
 
+def ingest_product_table(store: Store, products: DataFrame, revision: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write the flat product table, log the run and return the table as
+    written."""
+    path = store.new_version("products")
+    record_run(store, "meta", revision, ingest.run_product_ingest(products, path, settings))
+    return store.spark.read.parquet(path)
+
+
+def _revision(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    return files.revision(spark, *[f"{data_dir.rstrip('/')}/{table}.parquet" for table in tables])
+
+
 def run_product_meta_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write the flat product table and return it as written."""
-    out = f"{run_folder(spark, 'product_ingest')}/products"
-    ingest.run_product_ingest(read_table(spark, data_dir, PRODUCT_META), out, settings)
-    return spark.read.parquet(out)
+    return ingest_product_table(Store.of(spark, data_dir), read_table(spark, data_dir, PRODUCT_META),
+                                _revision(spark, data_dir, PRODUCT_META), settings)
+
 
+def run_product_feed_ingest(spark: SparkSession, feed: str, store: Store, settings: Settings = DEFAULT) -> DataFrame:
+    """The same from JSON-lines files, one product record a line; lines that are
+    not exactly one JSON object are skipped."""
+    return ingest_product_table(store, read_json_lines(spark, feed, PRODUCT_FIELDS), files.revision(spark, feed), settings)
 
-def _run_reviews(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[str, str, dict]:
-    wh = Warehouse(spark, data_dir, settings)
-    base = run_folder(spark, "review_ingest")
-    slim_path, full_path = f"{base}/reviews_slim", f"{base}/reviews_full"
-    stats = ingest.run_review_ingest(wh.raw_reviews, wh.universe, slim_path, full_path, settings)
-    return slim_path, full_path, stats
+
+def run_target_universe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write the target universe, log its counts and return it as written."""
+    wh, store = Warehouse(spark, data_dir, settings), Store.of(spark, data_dir)
+    written = store.write("target_universe", wh.universe)
+    record_run(store, "universe", _revision(spark, data_dir, PRODUCT_META, TARGET_RULES),
+               uni.universe_stats(wh.products, wh.rules).first().asDict())
+    return written
+
+
+def _run_reviews(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    wh, store = Warehouse(spark, data_dir, settings), Store.of(spark, data_dir)
+    slim, full = store.new_version("reviews_slim"), store.new_version("reviews_full")
+    record_run(store, "reviews", _revision(spark, data_dir, REVIEW_EVENTS, PRODUCT_META, TARGET_RULES),
+               ingest.run_review_ingest(wh.raw_reviews, wh.universe, slim, full, settings))
+    return spark.read.parquet(slim), spark.read.parquet(full)
 
 
 def run_review_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """One pass over the reviews writing slim and full-text outputs; returns
     the slim output as written."""
-    slim_path, _, _ = _run_reviews(spark, data_dir, settings)
-    return spark.read.parquet(slim_path)
+    return _run_reviews(spark, data_dir, settings)[0]
 
 
 def run_review_full_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Same pass as ``run_review_ingest``; returns the full-text output."""
-    _, full_path, _ = _run_reviews(spark, data_dir, settings)
-    return spark.read.parquet(full_path)
+    return _run_reviews(spark, data_dir, settings)[1]
+
+
+def run_full_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Ingest products, target universe and reviews; returns the log of these
+    runs: what each read, kept and wrote."""
+    run_product_meta_ingest(spark, data_dir, settings)
+    run_target_universe(spark, data_dir, settings)
+    _run_reviews(spark, data_dir, settings)
+    return (read_log(Store.of(spark, data_dir)).where(F.col("run").isin("meta", "universe", "reviews"))
+            .select("run", "measure", "value"))
 
 
 def run_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Smoke ingest over the first rows in stored order, written under
-    ``*_sample`` names in a folder of its own; full outputs are never
-    touched.  Returns the sample slim rows with their source row_index."""
-    base = run_folder(spark, "sample_run")
-    reviews_path = f"{data_dir.rstrip('/')}/{REVIEW_EVENTS}.parquet"
-    products_path = f"{data_dir.rstrip('/')}/{PRODUCT_META}.parquet"
-    products = ingest.ingest_products(ingest.sample_products(spark, products_path, settings), settings)
+    ``*_sample`` names; full outputs are never touched.  Returns the sample slim rows with their source row_index."""
+    store, folder = Store.of(spark, data_dir), data_dir.rstrip("/")
+    first = ingest.first_rows(spark, f"{folder}/{PRODUCT_META}.parquet", settings.sample_products)
+    products = store.write("products_sample", ingest.ingest_products(first, settings))
     universe = uni.target_universe(products, Warehouse(spark, data_dir, settings).rules)
-    sample = ingest.sample_reviews(spark, reviews_path, settings)
-    products.write.mode("overwrite").parquet(f"{base}/products_sample")
-    sample.write.mode("overwrite").parquet(f"{base}/reviews_slim_sample")
-    first = ingest.with_row_index(spark, reviews_path).where(F.col("row_index") <= settings.sample_reviews)
-    ingest.full_reviews(first, universe, settings).write.mode("overwrite").parquet(f"{base}/reviews_full_sample")
-    return spark.read.parquet(f"{base}/reviews_slim_sample")
+    reviews = ingest.first_rows(spark, f"{folder}/{REVIEW_EVENTS}.parquet", settings.sample_reviews)
+    slim = store.write("reviews_slim_sample", ingest.sample_reviews(reviews, settings))
+    full = store.write("reviews_full_sample", ingest.full_reviews(reviews, universe, settings))
+    record_run(store, "sample", _revision(spark, data_dir, PRODUCT_META, REVIEW_EVENTS),
+               {"products": products.count(), "slim_rows": slim.count(), "full_rows": full.count()})
+    return slim
 
 
 def run_mart_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write every staging table and mart; one row per table with its row
     count."""
-    wh = WrittenWarehouse(spark, data_dir, run_folder(spark, "marts"), settings)
+    wh = WrittenWarehouse(spark, data_dir, settings)
     counts = wh.build()
     rows = [(name, counts[name]) for name in MART_TABLES]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
@@ -249,8 +282,8 @@ def stage_reviews_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_warehouse(spark, data_dir).stg_full
 
 
-def target_universe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shared_warehouse(spark, data_dir).universe
+def rule_impact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uni.rule_impact(shared_warehouse(spark, data_dir).products, read_table(spark, data_dir, TARGET_RULES))
 
 
 def universe_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:

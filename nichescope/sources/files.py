@@ -3,6 +3,8 @@ same code reads and writes local folders, HDFS or object stores."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def revision(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present content of files or folders: it changes
+    when a file is added, removed, resized or written anew."""
+    stamps = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            stamps.append(f"{f.getPath().toUri().getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(stamps)).encode()).hexdigest()[:16]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)

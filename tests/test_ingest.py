@@ -3,15 +3,14 @@ outputs of several runs."""
 
 from __future__ import annotations
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
 from nichescope.plans import ingest, staging, warehouse
 from nichescope.settings import DEFAULT
 from nichescope.sources.feed import PRODUCT_FIELDS, read_json_lines
-from nichescope.sources.files import read_text
+from nichescope.sources.run_log import read_log, record_run
+from nichescope.sources.store import Store
 from nichescope.sources.tables import PRODUCT_META, REVIEW_EVENTS, read_runs, read_table
 
 RAW = ("parent_asin string, asin string, timestamp bigint, rating double, verified_purchase boolean, user_id string, "
@@ -29,9 +28,8 @@ def raw_reviews(spark):
 def test_review_ingest_records_its_counts(spark, tmp_path):
     universe = spark.createDataFrame([("A",), ("Z",)], "parent_asin string")
     slim, full = f"{tmp_path}/slim", f"{tmp_path}/full"
-    ingest.run_review_ingest(raw_reviews(spark), universe, slim, full)
-    assert json.loads(read_text(spark, f"{slim}_stats.json")) == {
-        "rows_scanned": 4, "rows_kept_slim": 3, "rows_kept_full": 1}
+    assert ingest.run_review_ingest(raw_reviews(spark), universe, slim, full) == {
+        "rows_scanned": 4, "rows_in_period": 3, "rows_full_niche": 1, "slim_rows": 3, "full_rows": 1}
     assert sorted(str(r["parent_asin"]) for r in spark.read.parquet(slim).collect()) == ["A", "B", "None"]
     assert [r["text"] for r in spark.read.parquet(full).collect()] == ["good"]
 
@@ -45,10 +43,35 @@ def test_no_target_leaves_an_empty_full_text_table(spark, tmp_path):
 
 def test_product_ingest_records_its_counts(spark, sf_small, tmp_path):
     products = read_table(spark, sf_small, PRODUCT_META)
-    ingest.run_product_ingest(products, f"{tmp_path}/products")
-    stats = json.loads(read_text(spark, f"{tmp_path}/products_stats.json"))
-    assert stats["rows_read"] == stats["rows_written"] == products.count()
+    stats = ingest.run_product_ingest(products, f"{tmp_path}/products")
+    assert stats["rows_in"] == stats["rows_out"] == products.count()
     assert 0 < stats["price_parse_rate"] <= 1
+    assert ingest.run_product_ingest(products.limit(0), f"{tmp_path}/none") == {"rows_in": 0, "rows_out": 0, "price_parse_rate": 0.0}
+
+
+def test_log_keeps_one_record_a_run(spark, sf_small, tmp_path):
+    log = {(r["run"], r["measure"]): r["value"] for r in warehouse.run_full_ingest(spark, sf_small).collect()}
+    reviews = read_table(spark, sf_small, REVIEW_EVENTS)
+    assert log["reviews", "rows_scanned"] == reviews.count() > log["reviews", "rows_in_period"] == log["reviews", "slim_rows"] > 0
+    assert log["universe", "n_products"] == warehouse.run_target_universe(spark, sf_small).count()
+    assert {run for run, _ in log} == {"meta", "universe", "reviews"} and len(log) == 3 + 5 + 5
+
+    store = Store(spark, str(tmp_path))
+    record_run(store, "a", "r1", {"x": 1, "y": 2})
+    record_run(store, "b", "r1", {"x": 3})
+    record_run(store, "a", "r2", {"x": 4})
+    rows = read_log(store).collect()
+    assert sorted((r["run"], r["measure"], r["value"], r["source_revision"]) for r in rows) == [("a", "x", 4.0, "r2"), ("b", "x", 3.0, "r1")]
+    assert all(r["finished_at"] for r in rows)
+
+
+def test_first_rows_of_several_files(spark, tmp_path):
+    for i in range(3):
+        spark.range(i * 10, i * 10 + 10, numPartitions=1).write.mode("append").parquet(f"{tmp_path}/t")
+    for name, want in (("one", 4), ("two", 15), ("all", 99)):
+        rows = ingest.first_rows(spark, f"{tmp_path}/t", want).orderBy("row_index").collect()
+        assert [r["row_index"] for r in rows] == list(range(1, min(want, 30) + 1)), name
+        assert len({r["id"] for r in rows}) == len(rows)
 
 
 def test_staging_reads_old_and_new_runs_together(spark, tmp_path):

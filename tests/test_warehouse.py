@@ -12,7 +12,7 @@ CASES = [
     ("product_meta_ingest", wh.run_product_meta_ingest, sql.PRODUCT_META_INGEST_SQL),
     ("review_ingest", wh.run_review_ingest, sql.REVIEW_INGEST_SQL),
     ("review_full_ingest", wh.run_review_full_ingest, sql.REVIEW_FULL_INGEST_SQL),
-    ("target_universe", wh.target_universe_table, sql.TARGET_UNIVERSE_SQL),
+    ("target_universe", wh.run_target_universe, sql.TARGET_UNIVERSE_SQL),
     ("universe_stats", wh.universe_stats_table, sql.UNIVERSE_STATS_SQL),
     ("stage_meta", wh.stage_meta_table, sql.STAGE_META_SQL),
     ("stage_reviews_slim", wh.stage_reviews_slim_table, sql.STAGE_REVIEWS_SLIM_SQL),
