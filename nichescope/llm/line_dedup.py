@@ -15,8 +15,8 @@ from nichescope.llm.stages import read_documents, settle, whole_row
 
 #: A line on more than this share of a site's pages is boilerplate ...
 MAX_SHARE = 0.05
-#: ... if at least so many pages hold it: a share says little on a small site.
-MIN_PAGES = 10
+#: ... if at least so many pages hold it: two pages may share a line by chance.
+MIN_PAGES = 3
 #: Boilerplate lines of all sites, in characters, up to which every executor gets them.
 BROADCAST_CHARS = 16 << 20
 

@@ -102,16 +102,12 @@ def schedule(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col:
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: a row for each time a document is taken, in training
-    order, with the columns of ``docs``.  A document taken in part keeps its
-    first words."""
-    text = F.col(f"row.`{text_col}`")
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: x != "")
-    start = F.array_join(F.slice(words, F.lit(1), F.col("pass.taken").cast("int")), " ")
+    order, with the columns of ``docs``.  The document at which a source meets
+    its target is taken whole if at least half of it is due, else not at all."""
     taken = (schedule(docs, count_words(F.col(f"`{text_col}`").cast("string")), id_col, source_col)
-             .select("row", "size", F.explode("passes").alias("pass"))
-             .withColumn("text", F.when(F.col("pass.taken") < F.col("size"), start).otherwise(text)))
+             .select("row", "size", F.explode("passes").alias("pass")).where(2 * F.col("pass.taken") >= F.col("size")))
     return (taken.repartitionByRange(F.col("pass.position")).sortWithinPartitions("pass.position")
-            .select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]))
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nichescope.llm import textcols
 from nichescope.llm.components import components
-from nichescope.llm.stages import keyed, read_documents, settle
+from nichescope.llm.stages import keyed, read_documents, settle, whole_row
 
 SHINGLE_WORDS = 5
 #: Documents are linked from this Jaccard similarity on, in percent.
@@ -242,10 +242,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row for each group of near duplicates, that of the smallest id, with
-    the columns of ``docs``."""
-    keep = near_duplicates(docs, id_col, text_col, min_percent).where("component <=> id").select(
-        F.col("id").alias("kept_id")).distinct()
-    return docs.join(keep, docs[id_col].eqNullSafe(keep["kept_id"]), "left_semi")
+    the columns of ``docs``.  Of rows that share an id one stays; rows without an
+    id stay once for each text."""
+    first = settle(near_duplicates(docs, id_col, text_col, min_percent).where("component <=> id")
+                   .groupBy(F.col("id").alias("kept_id")).agg(F.count(F.lit(1)).alias("n")), "first_of_group")
+    key, text = F.col(f"`{id_col}`"), F.xxhash64(F.col(f"`{text_col}`"))
+    kept = docs.join(first.select("kept_id"), key.eqNullSafe(F.col("kept_id")), "left_semi")
+    if first.where("n > 1").isEmpty():
+        return kept
+    same = Window.partitionBy(key, F.when(key.isNull(), text)).orderBy(text)
+    return kept.select(whole_row(kept), F.row_number().over(same).alias("nth")).where("nth = 1").select("row.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

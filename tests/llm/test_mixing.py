@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,12 +51,13 @@ def test_document_shares(odd_docs):
     assert sorted(plan.collect()) == sorted(rows)
 
 
-def test_mix_holds_the_words_taken(odd_docs, no_docs, repeated_docs):
+def test_mix_takes_whole_documents(odd_docs, no_docs, repeated_docs):
     for docs in (odd_docs, repeated_docs):
-        total = docs.agg(F.sum(mixing.count_words(F.col("text")))).first()[0]
+        plan = mixing.schedule(docs, mixing.count_words(F.col("text"))).select("row.text", "size", "passes").collect()
+        want = Counter(r["text"] for r in plan for p in r["passes"] if 2 * p["taken"] >= r["size"])
         out = mixing.mixed(docs)
         assert out.columns == docs.columns
-        assert abs(out.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] - 1.5 * total) <= 5
+        assert Counter(r["text"] for r in out.collect()) == want
     assert mixing.mixed(no_docs).count() == 0
 
 

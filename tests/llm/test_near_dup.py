@@ -74,6 +74,14 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs, repeated_docs):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, (_, c) in want.items() if k == c}
     assert near_dup.first_of_each_group(no_docs).count() == 0
     assert near_dup.near_duplicates(repeated_docs).count() == repeated_docs.count()
+    twice = near_dup.first_of_each_group(odd_docs.union(odd_docs))
+    assert twice.columns == odd_docs.columns and sorted(r["doc_id"] for r in twice.collect()) == sorted(r["doc_id"] for r in kept.collect())
+
+
+def test_rows_without_an_id_stay_once_for_each_text(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (None, "c"), (3, "x"), (3, "y")], "doc_id long, text string")
+    kept = near_dup.first_of_each_group(docs).collect()
+    assert sorted(r["text"] for r in kept if r["doc_id"] is None) == ["a b", "c"] and sum(r["doc_id"] == 3 for r in kept) == 1
 
 
 def test_near_copies_unlike_the_first_document_of_their_band(spark):
