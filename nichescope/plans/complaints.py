@@ -142,6 +142,30 @@ def phrase_audit(focus: DataFrame, phrases: DataFrame, settings: Settings = DEFA
         safe_ratio(safe_ratio(F.col("n_low"), F.col("all_low")), safe_ratio(F.col("n_high"), F.col("all_high"))).alias("lift"), "n_only")
 
 
+def phrase_discovery(fct: DataFrame, dictionary: AspectDictionary, settings: Settings = DEFAULT, min_reviews: int = 5,
+                     max_share: float = 0.5) -> DataFrame:
+    """Words and word pairs of complaints that the dictionary lacks, per niche.
+
+    A term is reported if at least ``min_reviews`` low-rated reviews without any
+    aspect have it, if at most ``max_share`` of all low-rated ones do, and if it
+    is more common among low than among high ratings.  A review counts once for
+    a term.
+    """
+    low, high = _is_low(settings), F.col("rating") >= settings.high_rating_min
+    reviews = tag_aspects(_with_text(fct, settings).where(low | high).withColumn("clean_text", strip_markup("text")), dictionary)
+    words = F.regexp_extract_all(review_blob(), F.lit(f"{WORD_CHAR}{{2,}}"), F.lit(0))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    kinds = {"n_low": low, "n_high": high, "n_uncaught": low & (F.size("aspects") == 0)}
+    marked = reviews.select("niche", *[F.coalesce(c, F.lit(False)).cast("bigint").alias(k) for k, c in kinds.items()], words.alias("words"))
+    terms = (marked.select("niche", *kinds, F.explode(F.array_distinct(F.array_compact(F.concat("words", pairs)))).alias("term"))
+             .groupBy("niche", "term").agg(*[F.sum(k).alias(k) for k in kinds]).where(F.col("n_uncaught") >= min_reviews))
+    sizes = marked.groupBy("niche").agg(F.sum("n_low").alias("all_low"), F.sum("n_high").alias("all_high"))
+    low_share = F.col("n_low") / F.col("all_low")
+    high_share = F.coalesce(safe_ratio(F.col("n_high"), F.col("all_high")), F.lit(0.0))
+    return (terms.join(sizes, "niche").where((low_share <= max_share) & (low_share > high_share))
+            .select("niche", "term", "n_uncaught", "n_low", "n_high", safe_ratio(low_share, high_share).alias("lift")))
+
+
 def _aspect_pairs(dictionary: AspectDictionary) -> Column:
     """(aspect, tagged) for every aspect of the dictionary; explode it to get
     one row per review and aspect."""
@@ -358,6 +382,11 @@ def phrase_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrase_audit(focus_reviews(shared_warehouse(spark, data_dir).fct), read_table(spark, data_dir, ASPECT_PHRASES))
 
 
+def phrase_discovery_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    dictionary = AspectDictionary.from_table(read_table(spark, data_dir, ASPECT_PHRASES))
+    return phrase_discovery(shared_warehouse(spark, data_dir).fct, dictionary)
+
+
 def aspect_priority_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return aspect_priority(ComplaintCorpus(spark, data_dir).lift())
 

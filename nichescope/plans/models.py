@@ -382,6 +382,49 @@ def backtest(launch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
               "roc_auc double, threshold double, mcc double")
 
 
+def leakage_audit(launch: DataFrame, settings: Settings = DEFAULT, rating_gate: float = 3.5) -> DataFrame:
+    """How much the logistic model would gain from labels that leak.
+
+    'future_threshold' learns the niche thresholds from all years,
+    'rating_gate' also asks for a good rating after twelve months, 'both' does
+    both.  Per label: niches with another threshold and test launches with
+    another label than 'clean', share settled, and quality of a model fitted on
+    it.  Features, and so their preprocessing, are the same for all.  A label
+    with one class only is an error.
+    """
+    clean = settled_label(launch, settings)
+    future = settled_label(launch, replace(settings, train_max_year=9999))
+    good = F.coalesce(F.col("avg_rating_12m") >= rating_gate, F.lit(False)).cast("int")
+    labels = (clean.select("parent_asin", "niche", F.col("settled").alias("clean"), F.col("settle_thr").alias("thr"))
+              .join(future.select("parent_asin", F.col("settled").alias("future_threshold"), F.col("settle_thr").alias("future_thr")), "parent_asin")
+              .join(launch.select("parent_asin", good.alias("good")), "parent_asin")
+              .select("*", (F.col("clean") * F.col("good")).alias("rating_gate"), (F.col("future_threshold") * F.col("good")).alias("both")))
+    cohort = (cohort_features(launch).join(labels, "parent_asin").withColumn("split", split_name(F.col("launch_year"), settings))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        train, test = cohort.where(F.col("split") == "train"), cohort.where(F.col("split") == "test")
+        prep = Preprocessing.fit(train)
+        moved = cohort.where(F.col("thr") != F.col("future_thr")).select("niche").distinct().count()
+
+        def audited(label: str) -> tuple:
+            named = lambda rows: rows.withColumn("settled", F.col(label))
+            for part in (train, test):
+                low, high = part.agg(F.min(label), F.max(label)).first()
+                if low == high:
+                    raise SplitError(f"label {label!r} has one class only in a split")
+            scored = _scored(probability(fit_logreg(named(train), prep, settings), linear_inputs(named(test), prep)))
+            ap = average_precision(scored).first()
+            return (label, moved if label in ("future_threshold", "both") else 0, test.where(F.col(label) != F.col("clean")).count(),
+                    ap["base_rate"], ap["average_precision"], roc_auc(scored).first()["roc_auc"])
+
+        with ThreadPoolExecutor() as pool:
+            rows = list(pool.map(audited, ("clean", "future_threshold", "rating_gate", "both")))
+    finally:
+        cohort.unpersist()
+    return launch.sparkSession.createDataFrame(
+        rows, "label string, n_niches_changed bigint, n_changed bigint, base_rate double, average_precision double, roc_auc double")
+
+
 def linear_attribution(model: SettlementModel | Baseline, cohort: DataFrame) -> DataFrame:
     """Per feature: mean |coefficient × standardised input| over test rows
     (the training mean of a standardised input is 0) and the sign of the
@@ -550,6 +593,13 @@ def settlement_backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(shared_warehouse(spark, data_dir).launch)
 
 
+def run_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit, and beside it how far the early rating tells the later one."""
+    launch = shared_warehouse(spark, data_dir).launch
+    Store.of(spark, data_dir).write("rating_correlation", launch.agg(F.corr("avg_rating_12m", "avg_rating_90d").alias("rating_corr")))
+    return leakage_audit(launch)
+
+
 def model_reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual settlement of the test launches, by score
     tenth and by early-review tier."""

@@ -29,10 +29,13 @@ def all_niches() -> Window:
     return Window.partitionBy()
 
 
-def niche_indicators(panel: DataFrame, dim: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def niche_indicators(panel: DataFrame, dim: DataFrame, settings: Settings = DEFAULT,
+                     last_month: Column | None = None) -> DataFrame:
     """Per niche: panel months, recent and prior demand, recent activity,
-    concentration, low-rating share, new entrants and target flags."""
-    last_month = panel.select(F.max("review_month")).scalar()
+    concentration, low-rating share, new entrants and target flags.  Periods
+    count back from ``last_month``, by default the latest one of the panel."""
+    if last_month is None:
+        last_month = panel.select(F.max("review_month")).scalar()
     m_ago = months_between_starts(last_month, F.col("review_month"))
     recent = m_ago < settings.recent_months
     prior = (m_ago >= settings.recent_months) & (m_ago < settings.recent_months + settings.prior_months)
