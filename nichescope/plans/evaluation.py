@@ -11,6 +11,7 @@ settlement model feeds the same functions with its predicted probabilities.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from nichescope.operators import curves
@@ -19,9 +20,9 @@ from nichescope.plans.cohort import settled_label, stand_in_scores
 from nichescope.plans.warehouse import shared_warehouse
 from nichescope.settings import DEFAULT, Settings
 
-# Cumulative distribution of Poisson(1) at 0, 1, 2, ...: a replicate weight
-# is the number of these a uniform draw exceeds (tail beyond 12 below 1e-9).
-POISSON1_CDF = [float(sum(np.exp(-1.0) / np.prod(np.arange(1, j + 1)) for j in range(k + 1))) for k in range(13)]
+BOOTSTRAP = "ap double, ap_lo double, ap_hi double, n_used int"
+# Score ranges that the bootstrap works on side by side.
+SCORE_RANGES = 64
 
 
 def average_precision(scored: DataFrame) -> DataFrame:
@@ -86,32 +87,57 @@ def classifier_metrics(scored_test: DataFrame, threshold: float) -> DataFrame:
         curves.mcc(tp, fp, fn, tn).alias("mcc"), "brier", "base_rate")
 
 
-def poisson_one(u: F.Column) -> F.Column:
-    """A Poisson(1) variate from a uniform draw, by inverse transform."""
-    return sum((F.when(u > F.lit(c), 1).otherwise(0) for c in POISSON1_CDF), F.lit(0))
+def _replicate_weights(table: pa.Table, replicates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the positives and negatives of each score (rows), best score
+    first, in every replicate (columns).  They depend on seed and score alone."""
+    order = np.argsort(-table.column("score").to_numpy())
+    score, pos, neg = (table.column(c).to_numpy()[order] for c in ("score", "pos", "neg"))
+    draws = [np.random.Generator(np.random.Philox(key=np.array([seed, bits], np.uint64))).poisson([[p], [n]], (2, replicates))
+             for bits, p, n in zip(score.view(np.uint64).tolist(), pos, neg, strict=True)]
+    drawn = np.array(draws, float).reshape(-1, 2, replicates)
+    return drawn[:, 0], drawn[:, 1]
 
 
-def pr_auc_bootstrap(scored: DataFrame, settings: Settings = DEFAULT, key: str = "parent_asin") -> DataFrame:
+def pr_auc_bootstrap(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Average precision with a bootstrap interval.
 
-    Each replicate gives every row an independent Poisson(1) weight (the
-    Poisson bootstrap), drawn from a hash of the seed, the replicate and the
-    row key, so reruns agree.  Replicates holding one class are skipped;
-    the interval is the 2.5th and 97.5th percentile of the replicate values.
+    In each replicate every row has an independent Poisson(1) weight (the
+    Poisson bootstrap).  The weights of rows with the same score and label add
+    up to a Poisson number too, so one draw serves them all, and the replicates
+    are columns of a small matrix instead of copies of the rows.  Scores are
+    dealt into ranges: a first pass sums up each range, a second one adds its
+    share of the average precision, given what lies above it.  Replicates
+    holding one class are skipped; the interval is the 2.5th and 97.5th
+    percentile of the others.
     """
-    reps = F.explode(F.sequence(F.lit(0), F.lit(settings.bootstrap_resamples - 1))).alias("replicate")
-    weighted = scored.select(key, "score", "label", reps)
-    u = (F.xxhash64(F.lit(settings.seed), F.col("replicate"), F.col(key)).cast("double")
-         + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    weighted = weighted.withColumn("w", poisson_one(u)).where(F.col("w") > 0)
-    counts = curves.score_counts(weighted, weight="w", keys=["replicate"])
-    per_rep = curves.average_precision(curves.cumulative(counts, keys=["replicate"]), keys=["replicate"])
-    used = per_rep.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    band = used.agg(F.percentile("average_precision", [0.025, 0.975]).alias("_q"),
-                    F.count(F.lit(1)).cast("int").alias("n_used"))
-    full = average_precision(scored).select(F.col("average_precision").alias("ap"))
-    return curves.attach_totals(full, band).select(
-        "ap", F.col("_q")[0].alias("ap_lo"), F.col("_q")[1].alias("ap_hi"), "n_used")
+    n, seed = settings.bootstrap_resamples, settings.seed
+    counts = curves.score_counts(scored).withColumn("range", F.floor(F.col("score") * SCORE_RANGES)).persist()
+
+    def sums(table: pa.Table) -> pa.Table:
+        pos, neg = _replicate_weights(table, n, seed)
+        return pa.table({"range": table.column("range")[:1], "pos": [pos.sum(axis=0)], "neg": [neg.sum(axis=0)]})
+
+    try:
+        # One row for each range, with a number for each replicate.
+        totals = sorted(counts.groupBy("range").applyInArrow(sums, "range long, pos array<double>, neg array<double>").collect(), reverse=True)
+        if not totals:
+            return scored.sparkSession.createDataFrame([(None, None, None, 0)], BOOTSTRAP)
+        pos, neg = (np.cumsum([r[c] for r in totals], axis=0) for c in ("pos", "neg"))
+        above = {r["range"]: (p - r["pos"], q - r["neg"]) for r, p, q in zip(totals, pos, neg, strict=True)}
+
+        def shares(table: pa.Table) -> pa.Table:
+            own_pos, own_neg = _replicate_weights(table, n, seed)
+            more_pos, more_neg = above[table.column("range")[0].as_py()]
+            hits, misses = more_pos + own_pos.cumsum(axis=0), more_neg + own_neg.cumsum(axis=0)
+            return pa.table({"share": [(own_pos * hits / np.maximum(hits + misses, 1)).sum(axis=0)]})
+
+        parts = counts.groupBy("range").applyInArrow(shares, "share array<double>").collect()
+    finally:
+        counts.unpersist()
+    used = (pos[-1] > 0) & (neg[-1] > 0)
+    values = np.sum([r["share"] for r in parts], axis=0)[used] / pos[-1][used]
+    low, high = np.quantile(values, [0.025, 0.975]).tolist() if len(values) else (None, None)
+    return scored.sparkSession.createDataFrame([(average_precision(scored).first()[0], low, high, len(values))], BOOTSTRAP)
 
 
 def calibration(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -105,6 +105,18 @@ def test_settlement_job_returns_test_predictions(spark, sf_mid, fitted):
     assert set(model.metrics) >= {"logreg", "gbt"}
 
 
+def test_leaks_change_labels_not_the_clean_model(spark, sf_mid, fitted):
+    model, labelled = fitted
+    rows = {r["label"]: r for r in models.run_leakage_audit(spark, sf_mid).collect()}
+    scored = model.score_logreg(labelled.where(F.col("split") == "test")).select(F.col("settled").alias("label"), F.col("pred_prob").alias("score"))
+    clean = rows["clean"]
+    assert (clean["n_niches_changed"], clean["n_changed"]) == (0, 0)
+    assert clean["roc_auc"] == pytest.approx(models.roc_auc(scored).first()["roc_auc"], abs=0.005)
+    assert clean["average_precision"] == pytest.approx(models.average_precision(scored).first()["average_precision"], abs=0.005)
+    assert rows["rating_gate"]["base_rate"] <= clean["base_rate"] and rows["both"]["base_rate"] <= rows["future_threshold"]["base_rate"]
+    assert rows["both"]["n_niches_changed"] == rows["future_threshold"]["n_niches_changed"] and set(rows) == {"clean", "future_threshold", "rating_gate", "both"}
+
+
 def test_launches_are_scored_with_the_saved_model(spark, sf_mid, fitted):
     predicted = {r["parent_asin"]: r["pred_prob"] for r in models.run_settlement_model(spark, sf_mid).collect()}
     saved = models.SettlementModel.load(spark, Store.of(spark, sf_mid).latest(models.BUNDLE))

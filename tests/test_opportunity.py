@@ -98,6 +98,15 @@ def test_bootstrap_interval_holds_the_value_and_repeats(spark):
     first, again = (evaluation.pr_auc_bootstrap(scored).first() for _ in range(2))
     assert first == again and first["n_used"] == 200
     assert first["ap_lo"] < first["ap"] < first["ap_hi"] and first["ap_hi"] - first["ap_lo"] < 0.3
+    # The usual bootstrap, row by row, gives about the same interval.
+    rng, label, score = np.random.default_rng(1), *(np.array([r[i] for r in rows], float) for i in (1, 2))
+    values = []
+    for _ in range(400):
+        pick = rng.integers(0, 300, 300)
+        hits = [(label[pick] * (score[pick] == s)).sum() * label[pick][score[pick] >= s].mean() for s in set(score[pick])]
+        values.append(sum(hits) / label[pick].sum())
+    assert [first["ap_lo"], first["ap_hi"]] == pytest.approx(np.quantile(values, [0.025, 0.975]), abs=0.04)
+    assert evaluation.pr_auc_bootstrap(scored.limit(0)).first()["n_used"] == 0
 
 
 def test_reliability_counts_every_row_in_both_breakdowns(spark):
