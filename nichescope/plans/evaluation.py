@@ -132,12 +132,13 @@ def pr_auc_bootstrap(scored: DataFrame, settings: Settings = DEFAULT) -> DataFra
             return pa.table({"share": [(own_pos * hits / np.maximum(hits + misses, 1)).sum(axis=0)]})
 
         parts = counts.groupBy("range").applyInArrow(shares, "share array<double>").collect()
+        whole = curves.average_precision(curves.cumulative(counts.select("score", "pos", "neg"))).first()["average_precision"]
     finally:
         counts.unpersist()
     used = (pos[-1] > 0) & (neg[-1] > 0)
     values = np.sum([r["share"] for r in parts], axis=0)[used] / pos[-1][used]
     low, high = np.quantile(values, [0.025, 0.975]).tolist() if len(values) else (None, None)
-    return scored.sparkSession.createDataFrame([(average_precision(scored).first()[0], low, high, len(values))], BOOTSTRAP)
+    return scored.sparkSession.createDataFrame([(whole, low, high, len(values))], BOOTSTRAP)
 
 
 def calibration(scored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
