@@ -1,16 +1,16 @@
 """Rule-based quality filter, cheapest rejection first.
 
 A document is kept if it passes every rule.  The verdict does not depend on the
-order of the rules, the work does: a rule is only evaluated for documents that
-passed all rules before it.  Each rule's run time and rejection rate are
-therefore measured on a bounded sample, and the rules run in the order of
-rejections per second.
+order of the rules, the work does: a rule, and what it has to count, is only
+evaluated for documents that passed all rules before it.  Each rule's run time
+and rejection rate are therefore measured on a bounded sample, and the rules
+run in the order of rejections per second.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +22,17 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Rows whose run time and rejections set the order of the rules.
-SAMPLE_ROWS = 500
+#: Rows whose run time and rejections set the order of the rules, and how many
+#: runs the shortest is taken of.
+SAMPLE_ROWS, RUNS = 500, 5
+#: Rules that take less than this share of the slowest one's time count as
+#: equally fast: differences between them are noise.
+LEAST_COST = 0.1
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` builds the condition from the text and its base measures."""
+    """``rejects`` builds the condition from the text and its measures."""
 
     name: str
     rejects: Callable[[Column, Column], Column]
@@ -38,6 +42,11 @@ def _letters(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, ""))
 
 
+#: A document that fails one of these is too short or too repetitive to judge.
+BASE_RULES = (
+    Rule("few_words", lambda text, m: m["n_words"] < MIN_WORDS),
+    Rule("repeated_words", lambda text, m: 100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"]),
+)
 #: Thresholds follow common practice for web text; each rejects only what is
 #: plainly not prose.
 RULES = (
@@ -75,44 +84,72 @@ def repeated_words(words: Column) -> Column:
     return _let(words, windows)
 
 
-def measures(text: Column) -> Column:
-    """Counts that the rules and the report share, as one struct."""
-    def all_of(w: Column) -> Column:
-        return F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            F.size(lines).cast("long").alias("n_lines"),
-            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            repeated_words(w).cast("long").alias("n_repeat_words"))
+def split_words(text: Column) -> Column:
+    return F.filter(F.split(text, SEPARATORS), lambda x: x != "")
 
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, " \t\n\x0b\x0c\r", "")) > 0)
-    return _let(F.filter(F.split(text, SEPARATORS), lambda x: x != ""), all_of)
 
+def measures(text: Column, words: Column, word_chars: Column) -> dict[str, Column]:
+    """What the rules and the report count in a text.  Its words and their
+    characters are given, as most rules share them."""
+    lines = F.filter(F.split(text, "\n"), lambda x: F.ltrim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": word_chars,
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+        "n_lines": F.size(lines),
+        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": repeated_words(words),
+    }
+    return {name: count.cast("long") for name, count in counts.items()}
 
-def _measured(docs: DataFrame, text_col: str) -> DataFrame:
-    """``row`` (all columns of ``docs``), text, its measures ``q``, and ``failed``,
-    the verdict of the two base rules."""
-    text, q = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")), F.col("q")
-    failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    return (docs.select(whole_row(docs), text.alias("text")).withColumn("q", measures(F.col("text")))
-            .withColumn("failed", failed))
 
+def _measured(text: Column, body: Callable[[dict[str, Column]], Column]) -> Column:
+    """``body`` of the measures of ``text``."""
+    chars = lambda words: F.length(F.array_join(words, ""))
+    return _let(split_words(text), lambda words: _let(chars(words), lambda n: body(measures(text, words, n))))
 
-def rule_order(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
-               sample_rows: int = SAMPLE_ROWS) -> list[tuple[Rule, float, float]]:
-    """The rules with the seconds each takes on the sample and the share it
-    rejects, most rejections per second first."""
-    sample = _measured(docs.select(F.col(f"`{text_col}`").alias("text")).limit(sample_rows), "text").persist()
-    total = sample.count()
-    found = []
+
+def _text(text_col: str) -> Column:
+    return F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+
+
+def _passes(rules: Iterable[Rule], text: Column, m: dict[str, Column] | Column) -> Column:
+    """Whether no rule rejects the text; the first that does ends the search."""
+    verdict = F.when(F.lit(False), F.lit(False))
     for rule in rules:
-        rejected = F.coalesce(rule.rejects(F.col("text"), F.col("q")), F.lit(False))
+        verdict = verdict.when(rule.rejects(text, m), F.lit(False))
+    return verdict.otherwise(F.lit(True))
+
+
+def rule_order(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + RULES,
+               sample_rows: int = SAMPLE_ROWS) -> list[tuple[Rule, float, float]]:
+    """The rules with the seconds that each takes on the sample, its own counts
+    included, and the share it rejects; most rejections per second first, and
+    as given where that is equal."""
+    spark = docs.sparkSession
+    # Taken by the driver, so that Spark opens only as many files as it needs.
+    texts = docs.select(_text(text_col).alias("text")).limit(sample_rows).collect()
+    sample = spark.createDataFrame(texts, "text string").coalesce(1).withColumn("words", split_words(F.col("text")))
+    sample = sample.withColumn("chars", F.length(F.array_join("words", ""))).persist()
+    text, m = F.col("text"), measures(F.col("text"), F.col("words"), F.col("chars"))
+    hits = sample.agg(F.count(F.lit(1)), *[F.count_if(rule.rejects(text, m)) for rule in rules]).first()
+
+    def seconds(condition: Column) -> float:
         began = time.perf_counter()
-        hits = sample.agg(F.count_if(rejected)).first()[0]
-        found.append((rule, time.perf_counter() - began, hits / max(total, 1)))
+        sample.agg(F.count_if(condition)).first()
+        return time.perf_counter() - began
+
+    conditions = [F.size("words") < F.length("text") - F.length("text"), *[rule.rejects(text, m) for rule in rules]]
+    runs = [[seconds(condition) for condition in conditions] for _ in range(RUNS)]
+    idle, *taken = map(min, zip(*runs, strict=True))
     sample.unpersist()
-    return sorted(found, key=lambda x: (-x[2] / x[1], x[1]))
+    least = max(LEAST_COST * (max(taken, default=0) - idle), 1e-3)
+    found = [(rule, max(t - idle, least), n / max(hits[0], 1)) for rule, t, n in zip(rules, taken, hits[1:], strict=True)]
+    return sorted(found, key=lambda x: -x[2] / x[1])
+
+
+def _ordered(docs: DataFrame, text_col: str, rules: tuple[Rule, ...], sample_rows: int) -> list[Rule]:
+    return [rule for rule, _, _ in rule_order(docs, text_col, rules, sample_rows)]
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
@@ -123,16 +160,20 @@ def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RUL
     A null text counts as empty and is not kept.  Repeated rows get the same
     verdict; an empty table gives an empty result.
     """
-    order = [rule for rule, _, _ in rule_order(docs, text_col, rules, sample_rows)]
-    verdict = F.when(F.col("failed"), F.lit(False))
-    for rule in order:
-        verdict = verdict.when(rule.rejects(F.col("text"), F.col("q")), F.lit(False))
-    return _measured(docs, text_col).select("row", "q", "failed", verdict.otherwise(F.lit(True)).alias("kept"))
-
-
-def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass every rule, columns unchanged."""
-    return judge(docs, text_col).where("kept").select("row.*")
+    order = _ordered(docs, text_col, rules, sample_rows)
+    text, q = F.col("text"), F.col("q")
+    counted = _measured(text, lambda m: F.struct(*[count.alias(name) for name, count in m.items()]))
+    return (docs.select(whole_row(docs), _text(text_col).alias("text")).withColumn("q", counted)
+            .withColumn("failed", ~_passes(BASE_RULES, text, q))
+            .select("row", "q", "failed", (~F.col("failed") & _passes(order, text, q)).alias("kept")))
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
+              sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, columns unchanged.  Only what
+    the rules need up to the first rejection is counted."""
+    order, text = _ordered(docs, text_col, BASE_RULES + rules, sample_rows), _text(text_col)
+    return docs.where(_measured(text, lambda m: _passes(order, text, m)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

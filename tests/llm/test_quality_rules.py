@@ -29,6 +29,12 @@ def test_measures_and_base_rules(odd_docs):
         assert not (r["failed"] and r["kept"])
 
 
+def test_cascade_keeps_what_the_full_report_keeps(odd_docs, repeated_docs):
+    for docs in (odd_docs, repeated_docs):
+        want = sorted(map(str, quality_rules.judge(docs).where("kept").select("row.*").collect()))
+        assert sorted(map(str, quality_rules.keep_good(docs).collect())) == want
+
+
 def test_order_changes_nothing(odd_docs):
     def run(rules):
         return {r["doc_id"] for r in quality_rules.judge(odd_docs, rules=rules).where("kept").select("row.doc_id").collect()}
@@ -59,4 +65,13 @@ def test_empty_table_and_columns(no_docs, odd_docs):
 def test_order_is_by_rejections_per_second(odd_docs):
     order = quality_rules.rule_order(odd_docs)
     gain = [share / seconds for _, seconds, share in order]
-    assert gain == sorted(gain, reverse=True) and len(order) == len(quality_rules.RULES)
+    assert gain == sorted(gain, reverse=True) and len(order) == len(quality_rules.BASE_RULES + quality_rules.RULES)
+
+
+def test_slow_rule_goes_last(spark):
+    """Two rules reject the same share; one of them has far more to count."""
+    docs = spark.createDataFrame([(" ".join(f"w{i}x{k}" for k in range(40 + i)),) for i in range(200)], "text string")
+    slow = quality_rules.Rule("slow", lambda text, m: (m["n_repeat_words"] >= 0) & (m["n_words"] > 100))
+    fast = quality_rules.Rule("fast", lambda text, m: m["n_words"] > 100)
+    for _ in range(3):
+        assert [rule.name for rule, _, _ in quality_rules.rule_order(docs, rules=(slow, fast))] == ["fast", "slow"]
