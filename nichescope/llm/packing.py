@@ -8,6 +8,9 @@ every capacity.
 Pieces of one length are interchangeable, so the choice is made for counts of
 lengths: at most as many rows as a sequence has tokens, whatever the size of
 the corpus.  Spark then deals the pieces of each length to the places found.
+
+Where documents come in training order, they are packed stretch by stretch, so
+that the sequences keep that order.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from nichescope.llm.stages import keyed, read_documents, settle
 
 SEQUENCE_TOKENS = 2048
 DOCUMENT_END = 0
+#: Neighbouring documents that may share sequences when their order is kept.
+STRETCH_ROWS = 4096
 #: Pieces of one length are numbered in so many parts side by side.
 PARTS = 32
 
@@ -108,10 +113,52 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
         (F.col("at") + F.pmod(nth, F.col("each")) * F.col("length")).cast("long").alias("offset"))
 
 
+def stretches(rows: int = STRETCH_ROWS) -> Column:
+    """The stretch of about ``rows`` neighbours in which a row of a written
+    table lies; it rises with the number of the part file and the place in it.
+    A table that is not read from part files counts as one file."""
+    part = F.coalesce(F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long"), F.lit(0))
+    # A large file is read in several blocks; rows are numbered within each.
+    block = F.shiftright(F.greatest(F.input_file_block_start(), F.lit(0)), 20)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.shiftleft(part, 40) + F.shiftleft(block, 20) + F.floor(row / rows)
+
+
+def pack_stretches(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
+    """Like ``pack``, but only pieces of one ``stretch`` (a column of
+    ``pieces``) share sequences, and sequence_id rises with the stretch."""
+    def fit(key, table):
+        places = best_fit(dict(zip(table["length"].to_pylist(), table["n"].to_pylist(), strict=True)), capacity)
+        columns = [pa.array(x, pa.int64()) for x in zip(*places, strict=True)]
+        return pa.table([pa.repeat(key[0].as_py(), len(places)), *columns], ["of_stretch", "of_length", "first", "last", "sequence", "each", "at"])
+
+    counts = pieces.groupBy("stretch", "length").agg(F.count(F.lit(1)).alias("n"))
+    places = settle(counts.groupBy("stretch").applyInArrow(
+        fit, "of_stretch long, of_length long, first long, last long, sequence long, each long, at long"), "stretch_places")
+    nth = F.col("number") - F.col("first")
+    used = places.groupBy("of_stretch").agg(
+        F.max(F.col("sequence") + F.floor((F.col("last") - F.col("first")) / F.col("each")) + 1).alias("n"))
+    # Stretches are summed up within each part file, then the files.
+    file = F.shiftright("of_stretch", 40)
+    files = used.groupBy(file.alias("file")).agg(F.sum("n").alias("n")).select(
+        "file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("earlier"))
+    before = used.withColumn("file", file).join(files, "file").select(
+        F.col("of_stretch").alias("s"),
+        (F.col("earlier") + F.sum("n").over(Window.partitionBy("file").orderBy("of_stretch")) - F.col("n")).alias("before"))
+    places = places.join(before, F.col("of_stretch") == F.col("s")).drop("s")
+    numbered = pieces.withColumn("number", F.row_number().over(Window.partitionBy("stretch", "length").orderBy("order")) - 1)
+    return numbered.join(
+        places, (F.col("stretch") == F.col("of_stretch")) & (F.col("length") == F.col("of_length"))
+        & F.col("number").between(F.col("first"), F.col("last"))).select(
+        *pieces.columns, (F.col("before") + F.col("sequence") + F.floor(nth / F.col("each"))).cast("long").alias("sequence_id"),
+        (F.col("at") + F.pmod(nth, F.col("each")) * F.col("length")).cast("long").alias("offset"))
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """id, text_key, piece (from 0), start, length and ids (little-endian
-    unsigned 32-bit) of every document, cut only where it exceeds ``size``.
+                 size: int = SEQUENCE_TOKENS, stretch: Column | None = None) -> DataFrame:
+    """id, text_key, stretch (0 if not given), piece (from 0), start, length and
+    ids (little-endian unsigned 32-bit) of every document, cut only where it
+    exceeds ``size``.
 
     Each document ends with one end token, so a null or empty text is one piece
     of one token.  Repeated rows give repeated pieces.
@@ -129,27 +176,34 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
                 parts = [ids[i][a : a + 4 * size] for i, _, a in spans]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id").cast(pa.int64()).take(owner), rows.column("text_key").take(owner),
-                     pa.array([k for _, k, _ in spans], pa.int32()), pa.array([a // 4 for _, _, a in spans], pa.int64()),
+                     rows.column("stretch").take(owner), pa.array([k for _, k, _ in spans], pa.int32()), pa.array([a // 4 for _, _, a in spans], pa.int64()),
                      pa.array([len(x) // 4 for x in parts], pa.int64()), pa.array(parts, pa.binary())],
-                    ["id", "text_key", "piece", "start", "length", "ids"])
+                    ["id", "text_key", "stretch", "piece", "start", "length", "ids"])
 
-    return keyed(docs, id_col, text_col).mapInArrow(
-        cut, "id long, text_key long, piece int, start long, length long, ids binary")
+    stretch = F.lit(0) if stretch is None else stretch
+    return keyed(docs, id_col, text_col).withColumn("stretch", stretch.cast("long")).mapInArrow(
+        cut, "id long, text_key long, stretch long, piece int, start long, length long, ids binary")
 
 
-def _placed(pieces: DataFrame, content: Column) -> DataFrame:
-    """Token pieces with ``content`` in place of their ids, and their places."""
-    pieces = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", content,
-                           F.xxhash64("id", "piece", "text_key").alias("order"))
-    return pack(settle(pieces, "token_pieces")).drop("order")
+def _settled(pieces: DataFrame, content: Column, *more: str) -> DataFrame:
+    """Token pieces with ``content`` in place of their ids, written once."""
+    return settle(pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", content,
+                                F.xxhash64("id", "piece", "text_key").alias("order"), *more), "token_pieces")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its token ids and its place."""
-    return _placed(token_pieces(docs, tokenizer_dir), F.col("ids"))
+    return pack(_settled(token_pieces(docs, tokenizer_dir), F.col("ids"))).drop("order")
+
+
+def packed_in_order(docs: DataFrame, tokenizer_dir: str | None = None, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """``packed_pieces`` for a table written in training order: sequence_id
+    rises with that order from one stretch of documents to the next."""
+    pieces = token_pieces(docs, tokenizer_dir, stretch=stretches(stretch_rows))
+    return pack_stretches(_settled(pieces, F.col("ids"), "stretch")).drop("order", "stretch")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens: the places
     and the checksum of each piece's ids."""
-    return _placed(token_pieces(read_documents(spark, data_dir)), F.crc32("ids").alias("ids_crc32"))
+    return pack(_settled(token_pieces(read_documents(spark, data_dir)), F.crc32("ids").alias("ids_crc32"))).drop("order")

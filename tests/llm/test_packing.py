@@ -65,6 +65,35 @@ def test_documents_packed_whole(odd_docs, repeated_docs):
             assert sum(x for _, x in pieces) <= 2048
 
 
+def test_sequences_keep_the_written_order(spark, tmp_path):
+    """Documents written in order, in several part files, with repeated rows."""
+    rng = random.Random(9)
+    rows = [(i // 2 if i < 40 else i - 20, " ".join(rng.choices(["sun", "rain", "wind"], k=rng.randrange(1, 900)))) for i in range(400)]
+    docs = spark.createDataFrame(rows + [(380, "snow " * 9000), (381, None)], "doc_id long, text string")
+    docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    written = spark.read.parquet(f"{tmp_path}/docs")
+    got = packing.packed_in_order(written, stretch_rows=30).collect()
+    piece = lambda r: (r["doc_id"], r["piece"], r["start"], r["length"], bytes(r["ids"]))
+    assert Counter(map(piece, got)) == Counter(map(piece, packing.packed_pieces(written).collect()))
+    bins = defaultdict(list)
+    for r in got:
+        bins[r["sequence_id"]].append((r["offset"], r["length"], r["doc_id"]))
+    assert sorted(bins) == list(range(len(bins)))
+    latest = -1
+    for _, pieces in sorted(bins.items()):
+        pieces.sort()
+        assert [a for a, _, _ in pieces] == [sum(x for _, x, _ in pieces[:i]) for i in range(len(pieces))]
+        assert sum(x for _, x, _ in pieces) <= 2048
+        # No document comes later than one that is more than a stretch behind it.
+        assert min(d for _, _, d in pieces) > latest - 30
+        latest = max(latest, *(d for _, _, d in pieces))
+
+
+def test_order_of_tables_without_files(odd_docs, no_docs):
+    assert packing.packed_in_order(no_docs).count() == 0
+    assert packing.packed_in_order(odd_docs).count() == packing.packed_pieces(odd_docs).count()
+
+
 def test_checksums_are_those_of_the_ids(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
     places = ["doc_id", "piece", "start", "length", "sequence_id", "offset"]
