@@ -33,8 +33,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise and pack the documents into training sequences."""
-    return packing.packed_pieces(docs)
+    """Tokenise and pack the documents into training sequences in their order."""
+    return packing.packed_in_order(docs)
 
 
 STAGES = [
