@@ -81,24 +81,32 @@ def field(v: Column, name: str, type_name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", type_name)
 
 
+def records(lines: DataFrame, fields: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+    """The typed ``fields`` of the parseable lines, after the columns ``keep``.
+
+    Both the parsed line and its fields are unnested from arrays of one element.
+    Spark doesn't merge later expressions with these, so a filter or projection
+    on the fields reads finished columns; merged, every mention of a field would
+    parse the line again.
+    """
+    allow_repeated_keys(lines)
+    parsed = lines.select(*keep, F.explode(F.array(parsed_object("value"))).alias("_v")).where(F.col("_v").isNotNull())
+    return parsed.select(*keep, F.inline(F.array(F.struct(*[field(F.col("_v"), n, t).alias(n) for n, t in fields]))))
+
+
 def scan_feed(lines: DataFrame) -> DataFrame:
     """Typed review rows of the parseable lines, keyed by (file_name,
     line_no); a line sent twice gives a row per occurrence.  Any further
     columns of ``lines`` (such as ``arrived_at``) are carried along."""
-    allow_repeated_keys(lines)
     extra = [c for c in lines.columns if c not in ("value", *LINE_KEY)]
-    with_v = lines.select(*LINE_KEY, *extra, parsed_object("value").alias("_v"))
-    return (with_v.where(F.col("_v").isNotNull())
-            .select(*LINE_KEY, *[field(F.col("_v"), n, t).alias(n) for n, t in REVIEW_FIELDS], *extra))
+    names = [n for n, _ in REVIEW_FIELDS]
+    return records(lines, REVIEW_FIELDS, [*LINE_KEY, *extra]).select(*LINE_KEY, *names, *extra)
 
 
 def read_json_lines(spark: SparkSession, path: str, fields: list[tuple[str, str]] = REVIEW_FIELDS) -> DataFrame:
     """The records of the JSON-lines files at ``path``, with the rules above,
     as the raw table that the batch ingests take."""
-    lines = spark.read.text(path)
-    allow_repeated_keys(lines)
-    parsed = lines.select(parsed_object("value").alias("_v")).where(F.col("_v").isNotNull())
-    return parsed.select(*[field(F.col("_v"), n, t).alias(n) for n, t in fields])
+    return records(spark.read.text(path), fields, [])
 
 
 def line_count_columns() -> list[Column]:

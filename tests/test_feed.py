@@ -49,6 +49,13 @@ def test_scan_reads_each_field_on_its_own(spark):
         11, 2, 4, 5)
 
 
+def test_conditions_on_fields_do_not_parse_the_line_again(spark):
+    lines = spark.range(3).selectExpr("'f1' AS file_name", "id AS line_no", "concat('{\"rating\": ', id, '}') AS value")
+    parses = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    scanned = scan_feed(lines)
+    assert 0 < parses(scanned) == parses(scanned.where("rating > 1 and timestamp > 5 and rating < 9").selectExpr("timestamp + 1", "rating * timestamp"))
+
+
 def test_repeated_lines_give_one_row_each(spark):
     line = LINES[0][1]
     lines = spark.createDataFrame([("f1", 1, line), ("f2", 1, line)], "file_name string, line_no bigint, value string")
