@@ -116,7 +116,8 @@ class FeedIngest:
             slim_path = f"{self.out_dir}/slim/batch_id={batch_id}"
             full_path = f"{self.out_dir}/full/batch_id={batch_id}"
             kept.select(*LINE_KEY, *SLIM_COLUMNS).write.mode("overwrite").parquet(slim_path)
-            targets = self.spark.read.parquet(self.universe_path)
+            # Merged, not broadcast: no batch takes all target products through Spark's driver.
+            targets = self.spark.read.parquet(self.universe_path).hint("merge")
             (kept.join(targets, "parent_asin", "left_semi").select(*LINE_KEY, *FULL_COLUMNS)
              .write.mode("overwrite").parquet(full_path))
             counts = lines.agg(*line_count_columns()).first()
