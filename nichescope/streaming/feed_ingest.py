@@ -4,7 +4,9 @@ The feed lands as files in one folder; each file holds the lines of one feed
 file (``file_name``, ``line_no``, ``arrived_at``, ``value``) and carries the
 arrival time as its modification time, so Spark's file source, which takes
 files oldest first, reads them in arrival order.  ``files_per_batch`` files
-make one micro-batch (``maxFilesPerTrigger``); ``Trigger.AvailableNow``
+make one micro-batch (``maxFilesPerTrigger``), or more where so many files have
+landed that they would take over ``most_batches`` batches: each batch has a
+fixed cost and reads the target products again.  ``Trigger.AvailableNow``
 processes what has landed and stops.
 
 Each micro-batch (``foreachBatch``) parses its lines with the tolerant scan,
@@ -37,7 +39,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from nichescope.plans.ingest import FULL_COLUMNS, SLIM_COLUMNS, full_projection, period_rows
 from nichescope.settings import DEFAULT, Settings
-from nichescope.sources.files import list_names, path_exists, read_text, write_text
+from nichescope.sources.files import file_count, list_names, path_exists, read_text, write_text
 from nichescope.sources.feed import LINE_KEY, line_count_columns, scan_feed
 
 # Version of the layout and columns of the ingest output; bump on change.
@@ -66,6 +68,7 @@ class FeedIngest:
     source_revision: str
     settings: Settings = DEFAULT
     files_per_batch: int = 50
+    most_batches: int = 20
     batches_run: list[int] = field(default_factory=list)
 
     # Layout ----------------------------------------------------------------
@@ -139,6 +142,10 @@ class FeedIngest:
             (self.universe.select("parent_asin").where(F.col("parent_asin").isNotNull()).dropDuplicates()
              .write.mode("overwrite").parquet(self.universe_path))
 
+    def batch_files(self) -> int:
+        """How many files the next run puts into a batch."""
+        return max(self.files_per_batch, -(-file_count(self.spark, self.landing_dir) // self.most_batches))
+
     def run(self, max_batches: int | None = None) -> list[int]:
         """Process the landed files not yet committed and stop; with
         ``max_batches``, stop after that many batches of this run (the next
@@ -148,7 +155,7 @@ class FeedIngest:
         self._stage_universe()
         self.batches_run = []
         stream = (self.spark.readStream.schema(FEED_SCHEMA)
-                  .option("maxFilesPerTrigger", self.files_per_batch)
+                  .option("maxFilesPerTrigger", self.batch_files())
                   # Late files (landed with an old time) are still read.
                   .option("maxFileAge", "36500d")
                   # Landed files are plain files in any sub-folder.
