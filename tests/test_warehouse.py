@@ -30,3 +30,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, reference):
     data_dir = request.getfixturevalue(which)
     assert_matches(job(spark, data_dir), duck_connection(data_dir), reference)
+
+
+def test_kept_launches_start_from_their_written_table(spark, monkeypatch):
+    monkeypatch.setattr(wh.Warehouse, "launch", property(lambda self: self.spark.range(5).repartition(2)))
+    launch = wh.SharedWarehouse(spark, "unused").launch
+    plan = launch._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" in plan and "Exchange" not in plan and "InMemoryTableScan" not in plan
+    assert launch.count() == 5
