@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from nichescope.plans import staging
 from nichescope.plans import warehouse as wh
 from nichescope.plans import warehouse_sql as sql
 from tests.oracle import assert_matches, duck_connection
@@ -38,3 +39,10 @@ def test_kept_launches_start_from_their_written_table(spark, monkeypatch):
     plan = launch._jdf.queryExecution().executedPlan().toString()
     assert "parquet" in plan and "Exchange" not in plan and "InMemoryTableScan" not in plan
     assert launch.count() == 5
+
+
+def test_full_texts_are_sorted_after_their_shuffle(spark):
+    full = spark.createDataFrame([], "parent_asin string, asin string, date string, rating double, verified_purchase boolean, "
+                                     "user_id string, review_title string, text string, helpful_vote bigint")
+    plan = staging.stage_reviews_full(full)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
