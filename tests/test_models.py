@@ -61,6 +61,12 @@ def test_boosted_trees_repeat_exactly(spark, sf_mid, fitted):
     assert a == b
 
 
+def test_few_training_rows_take_few_tasks(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("parent_asin"))
+    assert models.ordered(rows, DEFAULT, 1000).rdd.getNumPartitions() == 4
+    assert models.ordered(rows, DEFAULT, 2_000_000).rdd.getNumPartitions() == 10
+
+
 def test_boosting_stops_after_the_best_round():
     assert models.best_round([0.2, 0.5, 0.4, 0.5, 0.3, 0.9], patience=3) == (2, True)
     assert models.best_round([0.2, 0.5, 0.4, 0.6, 0.3, 0.9], patience=3) == (6, False)
