@@ -47,3 +47,14 @@ def test_audit_sample_counts_and_pools(spark, sf_mid):
         got = [r for r in rows if r["aspect"] == a]
         assert len(got) == min(k, len(members))
         assert all((r["parent_asin"], r["user_id"]) in members for r in got)
+
+
+REVIEWS = ("parent_asin string, user_id string, text string, rating double, review_title string, clean_text string, "
+           "helpful_vote int, aspects array<string>")
+
+
+def test_tagged_texts_are_sorted_after_their_shuffle(spark):
+    reviews = spark.createDataFrame([], REVIEWS)
+    tagged = complaints.aspect_tag_table(reviews, reviews, complaints.AspectDictionary({"x": ("broken",)}))
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
