@@ -58,3 +58,8 @@ def test_tagged_texts_are_sorted_after_their_shuffle(spark):
     tagged = complaints.aspect_tag_table(reviews, reviews, complaints.AspectDictionary({"x": ("broken",)}))
     plan = tagged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_examples_are_chosen_without_their_whole_texts(spark):
+    plan = complaints.aspect_examples(spark.createDataFrame([], REVIEWS))._jdf.queryExecution().executedPlan().toString()
+    assert "clean_text" not in plan[:plan.index("Generate")]
