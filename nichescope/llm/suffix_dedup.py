@@ -155,10 +155,13 @@ def _sorted_spans(w: Windows) -> Callable:
             groups = list(map(range, cuts[:-1], cuts[1:]))
             hits = list(shared_strings(table.column("span").to_pylist(), back, last, groups, w.length))
             n = np.array([len(x) for x in hits])
-            at = np.concatenate(hits) + np.repeat(first, n)
+            at, owner = np.concatenate(hits) + np.repeat(first, n), np.repeat(np.arange(len(a)), n)
+            # Neighbouring windows of a span become one range.
+            cut = np.flatnonzero((np.diff(at) != 1) | (np.diff(owner) != 0))
+            start, stop = (np.concatenate([[0], cut + 1]), np.concatenate([cut, [len(at) - 1]])) if len(at) else (cut, cut)
             yield pa.RecordBatch.from_arrays(
-                [table.column("row").combine_chunks().take(pa.array(np.repeat(np.arange(len(a)), n))), pa.array(at.astype(np.int32))],
-                ["row", "at"])
+                [table.column("row").combine_chunks().take(pa.array(owner[start])), *(pa.array(at[x].astype(np.int32)) for x in (start, stop))],
+                ["row", "first", "last"])
     return find
 
 
@@ -199,9 +202,11 @@ def repeated_strings(rows: DataFrame, w: Windows = BYTE_STRINGS) -> DataFrame:
         return rows.join(own, F.col("row") == F.col("of_row")).select("row", "text", "spans")
 
     single = F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("spans")
-    found = (texts("sort").mapInArrow(_cut_spans(w), "a long, row long, first int, size int, back int, span binary")
-             .repartition("a").sortWithinPartitions("a").mapInArrow(_sorted_spans(w), "row long, at int"))
-    parts = spans.select("row", F.col("sure").alias("spans")).union(found.groupBy("row").agg(single))
+    # Once the spans are cut and written, the shuffled texts can go.
+    cut = settle(texts("sort").mapInArrow(_cut_spans(w), "a long, row long, first int, size int, back int, span binary"), "cut_spans")
+    found = cut.repartition("a").sortWithinPartitions("a").mapInArrow(_sorted_spans(w), "row long, first int, last int")
+    parts = spans.select("row", F.col("sure").alias("spans")).union(
+        found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     if spans.where("role = 'count'").limit(1).count():
         windows = settle(window_hashes(texts("count"), w), "window_hashes")
         twice = windows.groupBy("h", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toDF("h_", "check_", "n")

@@ -126,3 +126,13 @@ def test_a_sort_stays_small():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 150 << 20 and sum(map(len, found)) > 0
+
+
+def test_a_shared_passage_is_listed_as_ranges(spark):
+    rng = random.Random(8)
+    ahead, passage, after, other = ("".join(rng.choices("abcdefgh", k=n)) for n in (120, 400, 90, 150))
+    rows = spark.createDataFrame([(0, ahead + passage + after), (1, other + passage + ahead)], "row long, text string")
+    found = {r["row"]: r["spans"] for r in suffix_dedup.repeated_strings(rows).collect()}
+    for row, start in ((0, 120), (1, 150)):
+        windows = {i for s in found[row] for i in range(s["first"], s["last"] + 1)}
+        assert windows == set(range(start, start + 201)) and len(found[row]) < 20
