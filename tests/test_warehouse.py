@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from nichescope.plans import staging
 from nichescope.plans import warehouse as wh
 from nichescope.plans import warehouse_sql as sql
+from nichescope.sources.tables import deal_out
 from tests.oracle import assert_matches, duck_connection
 
 CASES = [
@@ -46,3 +48,17 @@ def test_full_texts_are_sorted_after_their_shuffle(spark):
                                      "user_id string, review_title string, text string, helpful_vote bigint")
     plan = staging.stage_reviews_full(full)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_larger_files_are_dealt_into_more_parts(spark, tmp_path):
+    spark.range(20_000).selectExpr("id", "id % 50 as product").write.parquet(f"{tmp_path}/rows 1")
+    dealt = deal_out(spark.read.parquet(f"{tmp_path}/rows 1"), ["product"], bytes_per_part=2_000)
+    assert dealt.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = dealt.withColumn("part", F.spark_partition_id()).groupBy("product").agg(F.count_distinct("part").alias("n"))
+    assert parts.count() == parts.where("n = 1").count() == 50
+
+
+def test_review_texts_are_not_sorted_for_the_join_with_the_targets(spark, sf_small, capsys):
+    wh.Warehouse(spark, sf_small).full.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [parent_asin" in plan and "SortMergeJoin [parent_asin" not in plan
