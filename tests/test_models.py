@@ -51,6 +51,10 @@ def test_logistic_model_is_the_exact_optimum(fitted):
     assert np.max(np.abs(exact - got["pred_prob"].to_numpy())) < 0.02
 
 
+def test_models_start_from_a_written_cohort(spark, sf_mid):
+    assert models.baseline(spark, sf_mid).cohort.inputFiles()
+
+
 def test_boosted_trees_repeat_exactly(spark, sf_mid, fitted):
     model, labelled = fitted
     again = models.fit_gbt(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "valid"),
